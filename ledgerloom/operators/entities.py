@@ -132,7 +132,8 @@ def sales_lines(current: DataFrame, items: DataFrame, keep_links: bool = False)
     corp = F.col("corp")
     d, det = F.col("doc"), F.col("detail")
     lines = record_lines(current, SALES_ENTITIES).select(
-        "*", prefixed(corp, V.get_str(det, "ItemRef", "value")).alias("ItemID"),
+        "*", prefixed(corp, V.get_str(F.col("line"), "SalesItemLineDetail", "ItemRef", "value")
+                      ).alias("ItemID"),
         prefixed(corp, V.get_str(d, "CustomerRef", "value")).alias("CustomerID"), *_class(corp))
     inc = items.select(F.col("Corp").alias("corp"), "ItemID", F.col("IncomeAccountID").alias("AccID"))
     out = lines.join(inc, ["corp", "ItemID"], "left")
@@ -150,8 +151,8 @@ def expense_lines(current: DataFrame, items: DataFrame, keep_links: bool = False
     eref = prefixed(corp, V.get_str(d, "EntityRef", "value"))
     lines = record_lines(current, EXPENSE_ENTITIES).select(
         "*",
-        F.when(F.col("detail_type") == "ItemBasedExpenseLineDetail",
-               prefixed(corp, V.get_str(det, "ItemRef", "value"))).alias("ItemID"),
+        prefixed(corp, V.get_str(F.col("line"), "ItemBasedExpenseLineDetail", "ItemRef", "value")
+                 ).alias("ItemID"),
         prefixed(corp, V.get_str(F.col("line"), "AccountBasedExpenseLineDetail", "AccountRef",
                                  "value")).alias("own_acc"),
         F.coalesce(prefixed(corp, V.get_str(d, "VendorRef", "value")),
