@@ -253,7 +253,8 @@ def node_census(nodes: DataFrame) -> DataFrame:
     """Per parseable file, the number of visited nodes of each type."""
     counts = (visited(nodes).groupBy("file_id")
               .agg(*[F.count_if(F.col("kind") == k).alias(k) for k in NODE_KINDS]))
-    files = (files_of(nodes).where(~F.col("file_reason").isin("empty", "invalid_json"))
+    files = (files_of(nodes)
+             .where(~F.coalesce(F.col("file_reason"), F.lit("")).isin("empty", "invalid_json"))
              .select("file_id", "corp", "report"))
     return (files.join(counts, "file_id", "left")
             .select("file_id", "corp", "report",
