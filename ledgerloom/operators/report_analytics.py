@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import variant as V
 from ..functions.dates import year_month
 from ..functions.money import MONEY, money, money_or_zero, sum_money
 from .report_silver import ReportRun, cell_map
@@ -127,7 +126,8 @@ def reconcile(run: ReportRun) -> DataFrame:
     """Each visited section's stated total against the distinct kept leaves beneath it."""
     sections = _section_rows(run)
     summary_map = cell_map(F.col("names"), F.col("cells"))
-    first_summary = V.get_str(F.get(F.col("cells"), 0), "value")
+    c0 = F.get(F.col("cells"), 0)
+    first_summary = F.when(c0.getField("has"), c0.getField("v"))
     sec = sections.select(
         "file_id", "report", "corp", "pos", "node_path", "kind",
         F.coalesce(F.col("hval"), first_summary).alias("section_name"),
@@ -161,7 +161,7 @@ def gl_balance_check(run: ReportRun) -> DataFrame:
         money(F.col("amount")).alias("amt") if "amount" in run.columns else F.lit(None).cast(MONEY).alias("amt"),
         money(F.col("balance")).alias("bal") if "balance" in run.columns else F.lit(None).cast(MONEY).alias("bal"))
     first_cell = (run.nodes.where(F.col("kind") == "data")
-                  .select("file_id", "pos", V.get_str(F.get(F.col("cells"), 0), "value").alias("c0")))
+                  .select("file_id", "pos", F.get(F.col("cells"), 0).getField("v").alias("c0")))
     leaves = leaves.join(first_cell, ["file_id", "pos"])
     opening = (leaves.where((F.col("idx") == 1) & (F.col("c0") == "Beginning Balance"))
                .select("file_id", F.col("parent").alias("pos"), F.col("bal").alias("opening")))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions import variant as V
 from ..functions.dates import fiscal_year, lenient_date
-from ..sources.workspace import shared_dir
+from ..sources.workspace import run_dir
 from . import report_tree as T
 
 # Columns that never get an ``_id`` companion, as the report layout defines them.
@@ -46,38 +46,57 @@ def discover_names(parsed_valid: DataFrame) -> set[str]:
     return {r["n"] for r in rows}
 
 
-def cell_value(c: Column) -> Column:
-    """A cell's ``value``: ``''`` when absent, NULL for JSON null, else its text."""
-    raw = V.get(c, "value")
-    return F.when(raw.isNull(), F.lit("")).when(V.is_json_null(raw), F.lit(None)).otherwise(
-        V.get_str(c, "value"))
+def cell_arrays(names: Column, cells: Column) -> Column:
+    """Per row, the writes its cells make, reversed so that the first match of a key is
+    the last write: ``rk`` keys and ``rv`` values of value writes, ``ik``/``iv`` of id
+    writes (``{column}_id``), and the file's names (every one starts as ``''``). Cells
+    beyond the file's columns have no column and are ignored."""
+    n = F.least(F.size(cells), F.size(names))
+    kept = F.slice(cells, 1, n)
+    keys = F.slice(names, 1, n)
+    id_keys = F.zip_with(keys, kept.getField("i"),
+                         lambda k, i: F.when(i.isNotNull(), F.concat(k, F.lit("_id"))))
+    return F.struct(F.reverse(keys).alias("rk"), F.reverse(kept.getField("v")).alias("rv"),
+                    F.reverse(id_keys).alias("ik"), F.reverse(kept.getField("i")).alias("iv"),
+                    names.alias("names"))
+
+
+def column_value(arr: Column, name: str) -> Column:
+    """Final value of one Silver column from :func:`cell_arrays`: the last write to it
+    (a value write at the column's own position or an id write from its base column),
+    ``''`` when the file has the column but no cell wrote it, NULL when the file lacks it."""
+    key = F.lit(name)
+    pv = F.array_position(arr.getField("rk"), key)
+    pi = F.array_position(arr.getField("ik"), key)
+    return (F.when((pv > 0) & ((pi == 0) | (pv < pi)), F.element_at(arr.getField("rv"), pv.cast("int")))
+            .when(pi > 0, F.element_at(arr.getField("iv"), pi.cast("int")))
+            .when(F.array_contains(arr.getField("names"), key), F.lit(""))
+            .otherwise(F.lit(None).cast("string")))
 
 
 def cell_map(names: Column, cells: Column) -> Column:
-    """``map<column, value>`` of one data row, written in cell order, last write wins."""
-    init = F.transform(names, lambda n: F.struct(n.alias("k"), F.lit("").alias("v")))
-    writes = F.flatten(F.transform(cells, lambda c, i: F.when(
-        V.is_truthy(V.get(c, "id")),
-        F.array(F.struct(F.get(names, i).alias("k"), cell_value(c).alias("v")),
-                F.struct(F.concat(F.get(names, i), F.lit("_id")).alias("k"),
-                         V.get_str(c, "id").alias("v"))))
-        .otherwise(F.array(F.struct(F.get(names, i).alias("k"), cell_value(c).alias("v"))))))
-    rev = F.reverse(F.concat(init, writes))
-    keys = F.transform(rev, lambda e: e.getField("k"))
-    last = F.filter(rev, lambda e, j: e.getField("k").isNotNull()
-                    & (F.array_position(keys, e.getField("k")) == j + 1))
-    return F.map_from_entries(last)
+    """``map<column, value>`` of one row's cells, written in cell order, last write wins
+    (used where the set of columns is open, e.g. summary rows)."""
+    arr = cell_arrays(names, cells)
+    keys = F.array_distinct(F.filter(F.concat(names, arr.getField("ik")), lambda k: k.isNotNull()))
+    return F.map_from_arrays(keys, F.transform(keys, lambda k: _value_of(arr, k)))
+
+
+def _value_of(arr: Column, key: Column) -> Column:
+    pv = F.array_position(arr.getField("rk"), key)
+    pi = F.array_position(arr.getField("ik"), key)
+    return (F.when((pv > 0) & ((pi == 0) | (pv < pi)), F.element_at(arr.getField("rv"), pv.cast("int")))
+            .when(pi > 0, F.element_at(arr.getField("iv"), pi.cast("int")))
+            .otherwise(F.lit("")))
 
 
 def silver_projection(data_nodes: DataFrame, columns: list[str]) -> DataFrame:
     """Wide Silver rows (before dedup) from data nodes, keeping the node's keys."""
-    m = cell_map(F.col("names"), F.col("cells"))
-    with_map = data_nodes.withColumn("_m", m)
-    body = [F.try_element_at(F.col("_m"), F.lit(c)).alias(c)
-            for c in columns if c not in CONTEXT_COLUMNS]
+    with_arr = data_nodes.withColumn("_a", cell_arrays(F.col("names"), F.col("cells")))
+    body = [column_value(F.col("_a"), c).alias(c) for c in columns if c not in CONTEXT_COLUMNS]
     keys = [c for c in ("file_id", "report", "path", "period_start", "fetched_at", "pos",
                         "node_path") if c in data_nodes.columns]
-    return with_map.select(*keys, F.col("corp"), F.col("acc_id"), F.col("acc_full"), *body)
+    return with_arr.select(*keys, F.col("corp"), F.col("acc_id"), F.col("acc_full"), *body)
 
 
 def add_fiscal_year(df: DataFrame, date_col: str = "date", cut_off: int | None = 11) -> DataFrame:
@@ -114,27 +133,47 @@ def report_files_of(report_files: DataFrame, report: str | None) -> DataFrame:
     return T.current_files(df)
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the session's shared checkpoint folder.
+def materialise(df: DataFrame, name: str = "nodes") -> DataFrame:
+    """Write ``df`` once as Parquet under a new folder of the shared directory and read it
+    back.
 
     The node table feeds several outputs (column names, rejections, rows); writing it
     once keeps the JSON parse and tree walk to a single pass and cuts the lineage, so a
-    lost executor costs a re-read, not a re-walk.
+    lost executor costs a re-read, not a re-walk. Readers then prune to the columns they
+    use (a reliable ``checkpoint`` of an uncached plan would compute it twice).
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def run_report(files: DataFrame, max_depth: int = 10, strict: bool = False,
-               checkpoint: bool = True) -> ReportRun:
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def walk_files(files: DataFrame, depth: int = 6, max_depth: int = 64) -> DataFrame:
+    """Parse and walk report files into a materialised node table.
+
+    The walk starts with ``depth`` levels; files that still have open nodes (real
+    reports are a handful of levels deep) are walked again with twice the depth, up to
+    ``max_depth``, so shallow files never pay for deep ones. Only the ids of deep files
+    reach the driver."""
+    parsed = T.parse_reports(files)
+    nodes = materialise(T.walk(parsed, max_depth=depth))
+    while depth < max_depth:
+        deep = [r["file_id"] for r in
+                nodes.where(F.col("err") == "too_deep").select("file_id").distinct().collect()]
+        if not deep:
+            break
+        depth = min(depth * 2, max_depth)
+        again = materialise(T.walk(parsed.where(F.col("file_id").isin(deep)), max_depth=depth))
+        nodes = nodes.where(~F.col("file_id").isin(deep)).unionByName(again)
+    return nodes
+
+
+def run_report(files: DataFrame, max_depth: int = 64, strict: bool = False) -> ReportRun:
     """Walk, validate and project already-chosen report files.
 
     ``strict`` raises before anything is returned (and so before any write) when a file
     is rejected; otherwise rejected files are left out and listed in ``rejected``.
     """
-    nodes = T.walk(T.parse_reports(files), max_depth=max_depth)
-    if checkpoint:
-        nodes = materialise(nodes)
+    nodes = walk_files(files, max_depth=max_depth)
     rejected = T.quarantine(nodes)
     if strict:
         bad = rejected.limit(5).collect()
@@ -150,6 +189,6 @@ def run_report(files: DataFrame, max_depth: int = 10, strict: bool = False,
 
 
 def report_silver(report_files: DataFrame, report: str, cut_off: int | None = 11,
-                  max_depth: int = 10, strict: bool = False) -> DataFrame:
+                  max_depth: int = 64, strict: bool = False) -> DataFrame:
     """Silver rows of one report (``pl`` or ``gl``) from its current valid files."""
     return run_report(report_files_of(report_files, report), max_depth, strict).silver(cut_off)

@@ -127,26 +127,37 @@ def _classify(n: Column) -> Column:
 
 
 def _step(df: DataFrame, carry: list[str]) -> DataFrame:
-    """One level of the walk: finish every open node and open its children."""
+    """One level of the walk: finish every open node and open its children.
+
+    The node's type, children and first header cell are computed once in a projection
+    (shared subexpressions are evaluated once per row); the generator only assembles
+    the finished row and the child rows from them."""
     s = F.col("s")
     n = s.getField("node")
-    classified = df.withColumn("k", F.when(s.getField("open"), _classify(n)))
-    k = F.col("k")
-    kind = F.when(k.startswith("invalid:"), F.lit("invalid")).otherwise(k)
-    err = F.when(k.startswith("invalid:"), F.substring(k, 9, 20))
+    is_open = s.getField("open")
     header0 = F.get(V.as_array(V.get(n, "Header", "ColData")), 0)
+    classified = df.select(
+        *carry, "s",
+        F.when(is_open, _classify(n)).alias("k"),
+        F.when(is_open, V.as_array(V.get(n, "Rows", "Row"))).alias("kids"),
+        F.when(is_open, V.get_str(header0, "id")).alias("h_id"),
+        F.when(is_open, V.get_str(header0, "value")).alias("h_val"),
+        F.when(is_open, V.as_array(V.get(n, "ColData"))).alias("col_data"),
+        F.when(is_open, V.as_array(V.get(n, "Summary", "ColData"))).alias("summary"))
+    k = F.col("k")
+    invalid = k.startswith("invalid:")
+    kind = F.when(invalid, F.lit("invalid")).otherwise(k)
+    err = F.when(invalid, F.substring(k, 9, 20))
     is_account = k == "account"
-    own_acc_id = F.when(is_account, V.get_str(header0, "id")).otherwise(s.getField("acc_id"))
-    own_acc_full = F.when(is_account, V.get_str(header0, "value")).otherwise(s.getField("acc_full"))
-    cells = F.when(k == "data", V.as_array(V.get(n, "ColData"))).when(
-        ~k.startswith("invalid:"), V.as_array(V.get(n, "Summary", "ColData")))
+    own_acc_id = F.when(is_account, F.col("h_id")).otherwise(s.getField("acc_id"))
+    own_acc_full = F.when(is_account, F.col("h_val")).otherwise(s.getField("acc_full"))
+    cells = F.when(k == "data", F.col("col_data")).when(~invalid, F.col("summary"))
     finished = F.struct(
         s.getField("pos").alias("pos"), F.lit(None).cast("variant").alias("node"),
         own_acc_id.alias("acc_id"), own_acc_full.alias("acc_full"),
         F.lit(False).alias("open"), kind.alias("kind"), err.alias("err"),
-        cells.alias("cells"), V.get_str(header0, "value").alias("hval"))
-    children = V.as_array(V.get(n, "Rows", "Row"))
-    opened = F.transform(children, lambda c, i: F.struct(
+        cells.alias("cells"), F.col("h_val").alias("hval"))
+    opened = F.transform(F.col("kids"), lambda c, i: F.struct(
         F.concat(s.getField("pos"), F.array((i + 1).cast("int"))).alias("pos"),
         c.alias("node"), own_acc_id.alias("acc_id"), own_acc_full.alias("acc_full"),
         F.lit(True).alias("open"), F.lit(None).cast("string").alias("kind"),
@@ -170,7 +181,7 @@ def _state(pos: Column, node: Column, kind: Column, is_open: bool) -> Column:
         F.lit(None).cast("string").alias("hval"))
 
 
-def walk(parsed: DataFrame, max_depth: int = 10) -> DataFrame:
+def walk(parsed: DataFrame, max_depth: int = 6) -> DataFrame:
     """Every file as one ``kind = 'file'`` row, plus all visited nodes of parseable files.
 
     One row per node: the file's columns plus ``pos`` (1-based positions through the
@@ -201,7 +212,23 @@ def walk(parsed: DataFrame, max_depth: int = 10) -> DataFrame:
         F.when(s.getField("open"), F.lit("invalid")).otherwise(s.getField("kind")).alias("kind"),
         F.when(s.getField("open"), F.lit("too_deep")).otherwise(s.getField("err")).alias("err"),
         s.getField("acc_id").alias("acc_id"), s.getField("acc_full").alias("acc_full"),
-        s.getField("cells").alias("cells"), s.getField("hval").alias("hval"))
+        F.transform(s.getField("cells"), plain_cell).alias("cells"),
+        s.getField("hval").alias("hval"))
+
+
+def cell_value(c: Column) -> Column:
+    """A cell's ``value``: ``''`` when absent, NULL for JSON null, else its text."""
+    raw = V.get(c, "value")
+    return F.when(raw.isNull(), F.lit("")).when(V.is_json_null(raw), F.lit(None)).otherwise(
+        V.get_str(c, "value"))
+
+
+def plain_cell(c: Column) -> Column:
+    """A cell as ``struct<v, i, obj, has>``: its value (as :func:`cell_value`), its
+    non-empty id, whether it is an object and whether it has a ``value`` key."""
+    i = V.get_str(c, "id")
+    return F.struct(cell_value(c).alias("v"), F.when(i != "", i).alias("i"),
+                    V.is_object(c).alias("obj"), V.get(c, "value").isNotNull().alias("has"))
 
 
 def files_of(nodes: DataFrame) -> DataFrame:
@@ -218,10 +245,9 @@ def visited(nodes: DataFrame) -> DataFrame:
 def data_fault(cells: Column, ncols: Column, acc_id: Column) -> Column:
     """Why a data node cannot become a row: a cell beyond the columns or not an object
     (whichever comes first), else no account above it; NULL when it is fine."""
-    first_bad = F.array_position(
-        F.transform(cells, lambda c, i: (i >= ncols) | ~V.is_object(c)), True)
-    return (F.when(first_bad > ncols, F.lit("too_many_cells"))
-            .when(first_bad > 0, F.lit("not_object"))
+    first_non_object = F.array_position(cells.getField("obj"), False)
+    return (F.when((first_non_object > 0) & (first_non_object <= ncols), F.lit("not_object"))
+            .when(F.size(cells) > ncols, F.lit("too_many_cells"))
             .when(acc_id.isNull(), F.lit("orphan_data")))
 
 

@@ -12,7 +12,7 @@ from ..operators import report_silver as S
 from ..operators import report_tree as T
 from ..operators.periods import quarter_slices
 from ..sources import sinks
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 from ..sources.workspace import run_dir
 
 SILVER_PARTITIONS = ["corp", "fiscal_year"]
@@ -78,13 +78,12 @@ def silver_column_profile(spark: SparkSession, root: str) -> DataFrame:
 def report_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Current report files that fail structural validation, with the first reason."""
     files = T.current_files(_files(spark, root))
-    nodes = S.materialise(T.walk(T.parse_reports(files)))
-    return T.quarantine(nodes)
+    return T.quarantine(S.walk_files(files))
 
 
 def node_census(spark: SparkSession, root: str) -> DataFrame:
     files = T.current_files(_files(spark, root))
-    return T.node_census(S.materialise(T.walk(T.parse_reports(files))))
+    return T.node_census(S.walk_files(files))
 
 
 def column_provenance(spark: SparkSession, root: str) -> DataFrame:
@@ -140,7 +139,7 @@ def load_manifest(spark: SparkSession, root: str) -> DataFrame:
                .agg(F.max_by("file_id", order).alias("file_id"),
                     F.count(F.lit(1)).alias("versions")))
     files = spread(rf.join(current.select("file_id"), "file_id", "left_semi"), "file_id")
-    nodes = S.materialise(T.walk(T.parse_reports(files)))
+    nodes = S.walk_files(files)
     rejected = T.quarantine(nodes)
     leaves = A.leaf_counts(nodes, rejected)
     meta = rf.select("file_id", "path", "fetched_at")
@@ -190,5 +189,3 @@ def scoped_rewrite(spark: SparkSession, root: str, company: str = "HQ", year: in
     return (back.groupBy("corp", F.col("fiscal_year").cast("int").alias("fiscal_year"))
             .agg(F.count(F.lit(1)).alias("rows")))
 
-
-from ..sources.tables import spread  # noqa: E402

@@ -82,7 +82,7 @@ def canonical_row(names, m) -> F.Column:
 
 def report_rows(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stream-table rows (one per data node, before dedup) and rejections of files."""
-    nodes = S.materialise(T.walk(T.parse_reports(files)))
+    nodes = S.walk_files(files)
     rejected = T.quarantine(nodes)
     data = nodes.where(F.col("kind") == "data").join(rejected.select("file_id"), "file_id", "left_anti")
     m = S.cell_map(F.col("names"), F.col("cells"))
