@@ -15,6 +15,7 @@ only become NULL in the derived columns.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -90,13 +91,20 @@ def _value_of(arr: Column, key: Column) -> Column:
             .otherwise(F.lit("")))
 
 
+@functools.lru_cache(maxsize=64)
+def _projection(columns: tuple[str, ...], keys: tuple[str, ...], context_id: int) -> list[Column]:
+    arr = F.col("_a")
+    body = [column_value(arr, c).alias(c) for c in columns if c not in CONTEXT_COLUMNS]
+    return [*[F.col(k) for k in keys], F.col("corp"), F.col("acc_id"), F.col("acc_full"), *body]
+
+
 def silver_projection(data_nodes: DataFrame, columns: list[str]) -> DataFrame:
     """Wide Silver rows (before dedup) from data nodes, keeping the node's keys."""
     with_arr = data_nodes.withColumn("_a", cell_arrays(F.col("names"), F.col("cells")))
-    body = [column_value(F.col("_a"), c).alias(c) for c in columns if c not in CONTEXT_COLUMNS]
-    keys = [c for c in ("file_id", "report", "path", "period_start", "fetched_at", "pos",
-                        "node_path") if c in data_nodes.columns]
-    return with_arr.select(*keys, F.col("corp"), F.col("acc_id"), F.col("acc_full"), *body)
+    keys = tuple(c for c in ("file_id", "report", "path", "period_start", "fetched_at", "pos",
+                             "node_path") if c in data_nodes.columns)
+    ctx = id(data_nodes.sparkSession.sparkContext)
+    return with_arr.select(*_projection(tuple(columns), keys, ctx))
 
 
 def add_fiscal_year(df: DataFrame, date_col: str = "date", cut_off: int | None = 11) -> DataFrame:

@@ -24,6 +24,8 @@ Only ``account``, ``category`` and ``parent_data`` nodes are descended into.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,24 +128,21 @@ def _classify(n: Column) -> Column:
             .otherwise(F.lit("category")))
 
 
-def _step(df: DataFrame, carry: list[str]) -> DataFrame:
-    """One level of the walk: finish every open node and open its children.
-
-    The node's type, children and first header cell are computed once in a projection
-    (shared subexpressions are evaluated once per row); the generator only assembles
-    the finished row and the child rows from them."""
+@functools.lru_cache(maxsize=64)
+def _step_columns(carry: tuple[str, ...], context_id: int) -> tuple[list[Column], list[Column]]:
+    """The two select lists of one walk step (built once per column layout and session;
+    Columns are unresolved expressions, so they apply to every step's DataFrame)."""
     s = F.col("s")
     n = s.getField("node")
     is_open = s.getField("open")
     header0 = F.get(V.as_array(V.get(n, "Header", "ColData")), 0)
-    classified = df.select(
-        *carry, "s",
-        F.when(is_open, _classify(n)).alias("k"),
-        F.when(is_open, V.as_array(V.get(n, "Rows", "Row"))).alias("kids"),
-        F.when(is_open, V.get_str(header0, "id")).alias("h_id"),
-        F.when(is_open, V.get_str(header0, "value")).alias("h_val"),
-        F.when(is_open, V.as_array(V.get(n, "ColData"))).alias("col_data"),
-        F.when(is_open, V.as_array(V.get(n, "Summary", "ColData"))).alias("summary"))
+    first = [*[F.col(c) for c in carry], s,
+             F.when(is_open, _classify(n)).alias("k"),
+             F.when(is_open, V.as_array(V.get(n, "Rows", "Row"))).alias("kids"),
+             F.when(is_open, V.get_str(header0, "id")).alias("h_id"),
+             F.when(is_open, V.get_str(header0, "value")).alias("h_val"),
+             F.when(is_open, V.as_array(V.get(n, "ColData"))).alias("col_data"),
+             F.when(is_open, V.as_array(V.get(n, "Summary", "ColData"))).alias("summary")]
     k = F.col("k")
     invalid = k.startswith("invalid:")
     kind = F.when(invalid, F.lit("invalid")).otherwise(k)
@@ -167,7 +166,18 @@ def _step(df: DataFrame, carry: list[str]) -> DataFrame:
     out = (F.when(k.isin(*DESCEND), F.concat(F.array(finished), opened))
            .when(k.isNotNull(), F.array(finished))
            .otherwise(F.array(s)))
-    return classified.select(*carry, F.explode(out).alias("s"))
+    second = [*[F.col(c) for c in carry], F.explode(out).alias("s")]
+    return first, second
+
+
+def _step(df: DataFrame, carry: list[str]) -> DataFrame:
+    """One level of the walk: finish every open node and open its children.
+
+    The node's type, children and first header cell are computed once in a projection
+    (shared subexpressions are evaluated once per row); the generator only assembles
+    the finished row and the child rows from them."""
+    first, second = _step_columns(tuple(carry), id(df.sparkSession.sparkContext))
+    return df.select(*first).select(*second)
 
 
 def _state(pos: Column, node: Column, kind: Column, is_open: bool) -> Column:
