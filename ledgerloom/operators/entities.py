@@ -127,7 +127,15 @@ JOURNAL_COLUMNS = ["corp", "entity", "TransactionID", "TransactionID_partial", "
                    "ClassID", "location", "Line_Amount"]
 
 
-def sales_lines(current: DataFrame, items: DataFrame, keep_links: bool = False) -> DataFrame:
+def _extra(keep_links: bool, keep_memo: bool) -> list[Column]:
+    out = [V.get(F.col("doc"), "LinkedTxn").alias("links")] if keep_links else []
+    if keep_memo:
+        out.append(V.get_str(F.col("line"), "Description").alias("memo"))
+    return out
+
+
+def sales_lines(current: DataFrame, items: DataFrame, keep_links: bool = False,
+                keep_memo: bool = False) -> DataFrame:
     """Sales facts (Invoice, SalesReceipt, CreditMemo) with the item's income account."""
     corp = F.col("corp")
     d, det = F.col("doc"), F.col("detail")
@@ -137,11 +145,11 @@ def sales_lines(current: DataFrame, items: DataFrame, keep_links: bool = False)
         prefixed(corp, V.get_str(d, "CustomerRef", "value")).alias("CustomerID"), *_class(corp))
     inc = items.select(F.col("Corp").alias("corp"), "ItemID", F.col("IncomeAccountID").alias("AccID"))
     out = lines.join(inc, ["corp", "ItemID"], "left")
-    extra = [V.get(d, "LinkedTxn").alias("links")] if keep_links else []
-    return out.select(*SALES_COLUMNS, *extra)
+    return out.select(*SALES_COLUMNS, *_extra(keep_links, keep_memo))
 
 
-def expense_lines(current: DataFrame, items: DataFrame, keep_links: bool = False) -> DataFrame:
+def expense_lines(current: DataFrame, items: DataFrame, keep_links: bool = False,
+                  keep_memo: bool = False) -> DataFrame:
     """Expense facts (Bill, Purchase, VendorCredit): item lines take the item's expense
     account, other lines their own; the paying party comes from the vendor or the
     generic entity reference."""
@@ -163,8 +171,7 @@ def expense_lines(current: DataFrame, items: DataFrame, keep_links: bool = False
     out = lines.join(exp, ["corp", "ItemID"], "left").withColumn(
         "AccID", F.when(F.col("detail_type") == "ItemBasedExpenseLineDetail", F.col("item_acc"))
         .otherwise(F.col("own_acc")))
-    extra = [V.get(d, "LinkedTxn").alias("links")] if keep_links else []
-    return out.select(*EXPENSE_COLUMNS, *extra)
+    return out.select(*EXPENSE_COLUMNS, *_extra(keep_links, keep_memo))
 
 
 def journal_lines(current: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from ..operators import dimensions as D
 from ..operators import entities as E
 from ..operators import graph as G
 from ..operators import incremental as INC
+from ..operators import label_model as LM
 from ..operators.report_analytics import exact_when_small
 from ..sources import sinks
 from ..sources.tables import read_table, spread
@@ -441,6 +442,30 @@ def operation_profit(spark: SparkSession, root: str) -> DataFrame:
     return AL.operation_profit(alloc).select("corp", "fiscal_year", "operation", "profit", "rows")
 
 
+def model_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and expense lines at counted cattle locations, with the model's inputs."""
+    current, items = _current(spark, root), _items(spark, root)
+    cols = ["corp", "TransactionID", "Class", "location", "TxnDate", "AccID", "party", "memo"]
+    sales = E.sales_lines(current, items, keep_memo=True).withColumnRenamed("CustomerID", "party")
+    exp = E.expense_lines(current, items, keep_memo=True).withColumnRenamed("VendorID", "party")
+    herd = read_table(spark, root, "herd_counts").select("location").distinct()
+    return (sales.select(*cols).unionByName(exp.select(*cols))
+            .join(herd, "location", "left_semi")
+            .withColumn("label", AL.label(F.col("Class"))))
+
+
+def operation_label_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted operation for every unlabelled line at a cattle location, learned from
+    the labelled lines (account, counterparty, location and memo words)."""
+    lines = model_lines(spark, root)
+    table, priors = LM.train(lines.where(F.col("label").isNotNull()))
+    unlabelled = lines.where(F.col("label").isNull())
+    pred = LM.predict(table, priors, unlabelled)
+    return (unlabelled.select("corp", "TransactionID", "location",
+                              year_month(F.col("TxnDate")).alias("year_month_key"))
+            .join(pred, ["corp", "TransactionID"]))
+
+
 def herd_gap_months(spark: SparkSession, root: str) -> DataFrame:
     return AL.gap_months(read_table(spark, root, "herd_counts"))
 
