@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .allocation import OPERATION_LABELS
+from .report_silver import materialise
 
 
 # Chosen by held-out accuracy on the landed data: account, counterparty and memo words
@@ -46,6 +47,9 @@ def _class_col(label: str) -> str:
     return "n_" + "".join(ch if ch.isalnum() else "_" for ch in label.lower())
 
 
+_LINE = "__line__"
+
+
 def train(labelled: DataFrame, labels: tuple[str, ...] = OPERATION_LABELS,
           alpha: float = 1.0, kinds: tuple[str, ...] = DEFAULT_FEATURES
           ) -> tuple[DataFrame, dict[str, float]]:
@@ -53,21 +57,29 @@ def train(labelled: DataFrame, labels: tuple[str, ...] = OPERATION_LABELS,
 
     ``labelled`` has ``corp, TransactionID, label`` plus the feature inputs. Returns
     ``(feature_table, priors)``: one row per feature with a log-likelihood column per
-    class, and the log-prior of each class. Smoothing is additive with ``alpha``. The
-    class totals are a single aggregated row read back as numbers."""
-    feats = features(labelled, kinds).join(labelled.select("corp", "TransactionID", "label"),
-                                    ["corp", "TransactionID"])
-    counts = feats.groupBy("feature").agg(*[
+    class, and the log-prior of each class. Smoothing is additive with ``alpha``.
+
+    The lines are read once: one aggregate counts every feature per class, with a marker
+    feature on every line that counts the lines themselves. The counts are written to the
+    shared folder, and the class totals (one aggregated row) are read from them."""
+    marked = features(labelled, kinds).join(labelled.select("corp", "TransactionID", "label"),
+                                            ["corp", "TransactionID"])
+    lines = labelled.select("label", F.lit(_LINE).alias("feature"))
+    counts = marked.select("label", "feature").unionByName(lines).groupBy("feature").agg(*[
         F.count_if(F.col("label") == l).alias(_class_col(l)) for l in labels])
-    tot = counts.agg(F.count(F.lit(1)).alias("vocab"),
-                     *[F.sum(_class_col(l)).alias(_class_col(l)) for l in labels]).first()
-    docs = labelled.agg(F.count(F.lit(1)).alias("n"),
-                        *[F.count_if(F.col("label") == l).alias(_class_col(l)) for l in labels]).first()
-    vocab = tot["vocab"] or 0
-    table = counts.select("feature", *[
-        F.log((F.col(_class_col(l)) + alpha) / F.lit((tot[_class_col(l)] or 0) + alpha * vocab))
+    counts = materialise(counts, "label_counts")
+    stats = counts.agg(
+        F.count_if(F.col("feature") != _LINE).alias("vocab"),
+        *[F.sum(F.when(F.col("feature") != _LINE, F.col(_class_col(l)))).alias("f_" + _class_col(l))
+          for l in labels],
+        *[F.sum(F.when(F.col("feature") == _LINE, F.col(_class_col(l)))).alias("d_" + _class_col(l))
+          for l in labels]).first()
+    vocab = stats["vocab"] or 0
+    table = counts.where(F.col("feature") != _LINE).select("feature", *[
+        F.log((F.col(_class_col(l)) + alpha) / F.lit((stats["f_" + _class_col(l)] or 0) + alpha * vocab))
         .alias("lp_" + _class_col(l)) for l in labels])
-    priors = {l: math.log(((docs[_class_col(l)] or 0) + alpha) / ((docs["n"] or 0) + alpha * len(labels)))
+    n = sum((stats["d_" + _class_col(l)] or 0) for l in labels)
+    priors = {l: math.log(((stats["d_" + _class_col(l)] or 0) + alpha) / (n + alpha * len(labels)))
               for l in labels}
     return table, priors
 

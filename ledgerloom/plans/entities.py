@@ -34,6 +34,11 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
     return E.parse_records(INC.one_per_raw_id(_raw(spark, root)))
 
 
+def _narrow(spark: SparkSession, root: str, *extra) -> DataFrame:
+    """One row per ``raw_id`` of the parsed narrow columns (payloads are not shuffled)."""
+    return INC.narrow_records(E.parse_records(_raw(spark, root)), *extra)
+
+
 def _current(spark: SparkSession, root: str) -> DataFrame:
     return E.current_records(_raw(spark, root))
 
@@ -91,7 +96,7 @@ def incremental_merge(spark: SparkSession, root: str,
 def changed_since(spark: SparkSession, root: str) -> DataFrame:
     """Records updated strictly after their company and entity's last load mark."""
     marks = INC.load_marks(read_table(spark, root, "load_runs"))
-    return INC.changed_since(_parsed(spark, root), marks).select(
+    return INC.changed_since(_narrow(spark, root), marks).select(
         "raw_id", "corp", "entity", "record_id", "last_updated", "mark")
 
 
@@ -106,11 +111,13 @@ def next_load_marks(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_window(spark: SparkSession, root: str) -> DataFrame:
     windows = [(dt.date(2025, 1, 1), dt.date(2025, 4, 1)), (dt.date(2025, 10, 1), dt.date(2026, 1, 1))]
-    return INC.extract_window(_parsed(spark, root), windows)
+    parsed = E.parse_records(_raw(spark, root)).withColumn(
+        "txn_text", V.get_str(F.col("doc"), "TxnDate"))
+    return INC.extract_window(INC.narrow_records(parsed, "txn_text"), windows)
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    return INC.late_arrivals(_parsed(spark, root))
+    return INC.late_arrivals(_narrow(spark, root))
 
 
 def entity_version_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -135,8 +142,9 @@ def bronze_land(spark: SparkSession, root: str) -> DataFrame:
 
 def json_required_keys(spark: SparkSession, root: str) -> DataFrame:
     template = {"Id": True, "TxnDate": True, "Line": True, "MetaData": {"LastUpdatedTime": True}}
-    recs = INC.one_per_raw_id(_raw(spark, root)).select("raw_id", "corp", "entity", "payload")
-    return C.required_keys(recs, template).select("raw_id", "corp", "entity", "path", "problem")
+    recs = _raw(spark, root).select("raw_id", "corp", "entity", "payload")
+    return (C.required_keys(recs, template).select("raw_id", "corp", "entity", "path", "problem")
+            .dropDuplicates(["raw_id", "path"]))
 
 
 def sales_lines(spark: SparkSession, root: str) -> DataFrame:
