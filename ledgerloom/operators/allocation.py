@@ -48,25 +48,36 @@ def split_rows(eligible: DataFrame, shares: DataFrame) -> DataFrame:
     """Split rows of eligible transactions: ``amount * perc`` rounded half away from zero,
     with the rounding residue on the largest share (ties by smallest mode name).
 
-    Shares are joined on ``(location, year_month_key)``; the share table has one row
-    per location, month and mode, so it stays small whatever the transaction volume.
+    The shares of each location and month are gathered into one short array, largest
+    share first, and joined to the transactions on ``(location, year_month_key)``. Each
+    transaction is then split on its own row with array functions, so there is no
+    window or grouping over transactions and no shuffle by transaction id.
     """
-    s = shares.select("location", "year_month_key", "operation_mode", "head", "total")
-    j = eligible.join(s, ["location", "year_month_key"])
-    exact = F.col("Line_Amount") * F.col("head") / F.col("total")
-    j = j.withColumn("share_amt", round_cents(exact))
-    key = Window.partitionBy("corp", "TransactionID")
-    biggest = F.row_number().over(key.orderBy(F.col("head").desc(), F.col("operation_mode")))
-    residue = F.col("Line_Amount") - F.sum("share_amt").over(key)
-    return (j.withColumn("_rank", biggest)
-            .withColumn("amount", F.when(F.col("_rank") == 1, F.col("share_amt") + residue)
-                        .otherwise(F.col("share_amt")).cast(MONEY))
+    ordered = (shares.groupBy("location", "year_month_key")
+               .agg(F.sort_array(F.collect_list(F.struct(
+                   (-F.col("head")).alias("neg_head"), "operation_mode", "head", "total")))
+                   .alias("_shares")))
+    j = eligible.join(ordered, ["location", "year_month_key"])
+    parts = F.transform("_shares", lambda s, i: F.struct(
+        s["operation_mode"].alias("mode"), i.alias("i"),
+        round_cents(F.col("Line_Amount") * s["head"] / s["total"]).alias("amt")))
+    total = F.aggregate(F.col("_parts"), F.lit(0).cast(_SUM),
+                        lambda acc, p: (acc + p["amt"]).cast(_SUM))
+    return (j.withColumn("_parts", parts)
+            .withColumn("_residue", F.col("Line_Amount") - total)
+            .select("corp", "TransactionID", "location", "year_month_key", "_residue",
+                    F.explode("_parts").alias("p"))
             .select("corp", "TransactionID", F.lit("synthetic_split").alias("record_type"),
-                    F.col("operation_mode").alias("operation"), "location", "year_month_key",
-                    "amount",
+                    F.col("p.mode").alias("operation"), "location", "year_month_key",
+                    F.when(F.col("p.i") == 0, F.col("p.amt") + F.col("_residue"))
+                    .otherwise(F.col("p.amt")).cast(MONEY).alias("amount"),
                     F.concat(F.col("year_month_key"), F.lit("_cattle_inventory")).alias("source")))
 
 
+# Wide enough for the sum of a transaction's split amounts.
+_SUM = "decimal(28,2)"
+
+
 def allocate(transactions: DataFrame, shares: DataFrame) -> DataFrame:
     """Originals plus split and offset rows, with lineage columns.
 

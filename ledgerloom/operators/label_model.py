@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .allocation import OPERATION_LABELS
-from .report_silver import materialise
+from ..sources.workspace import materialise
 
 
 # Chosen by held-out accuracy on the landed data: account, counterparty and memo words

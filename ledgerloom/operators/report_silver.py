@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions import variant as V
 from ..functions.dates import fiscal_year, lenient_date
-from ..sources.workspace import run_dir
+from ..sources.workspace import materialise, run_dir
 from . import report_tree as T
 
 # Columns that never get an ``_id`` companion, as the report layout defines them.
@@ -141,20 +141,6 @@ def report_files_of(report_files: DataFrame, report: str | None) -> DataFrame:
     return T.current_files(df)
 
 
-def materialise(df: DataFrame, name: str = "nodes") -> DataFrame:
-    """Write ``df`` once as Parquet under a new folder of the shared directory and read it
-    back.
-
-    The node table feeds several outputs (column names, rejections, rows); writing it
-    once keeps the JSON parse and tree walk to a single pass and cuts the lineage, so a
-    lost executor costs a re-read, not a re-walk. Readers then prune to the columns they
-    use (a reliable ``checkpoint`` of an uncached plan would compute it twice).
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def walk_files(files: DataFrame, depth: int = 6, max_depth: int = 64) -> DataFrame:
     """Parse and walk report files into a materialised node table.
 
@@ -163,14 +149,14 @@ def walk_files(files: DataFrame, depth: int = 6, max_depth: int = 64) -> DataFra
     ``max_depth``, so shallow files never pay for deep ones. Only the ids of deep files
     reach the driver."""
     parsed = T.parse_reports(files)
-    nodes = materialise(T.walk(parsed, max_depth=depth))
+    nodes = materialise(T.walk(parsed, max_depth=depth), "nodes")
     while depth < max_depth:
         deep = [r["file_id"] for r in
                 nodes.where(F.col("err") == "too_deep").select("file_id").distinct().collect()]
         if not deep:
             break
         depth = min(depth * 2, max_depth)
-        again = materialise(T.walk(parsed.where(F.col("file_id").isin(deep)), max_depth=depth))
+        again = materialise(T.walk(parsed.where(F.col("file_id").isin(deep)), max_depth=depth), "nodes")
         nodes = nodes.where(~F.col("file_id").isin(deep)).unionByName(again)
     return nodes
 

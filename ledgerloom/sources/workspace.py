@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,3 +34,18 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, empty output folder for one run of ``name`` under the shared directory."""
     return f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under a new folder of the shared directory and read it
+    back.
+
+    Used where one result feeds several outputs, or where its values must not change
+    if it is computed again: the walked report nodes, the label model's counts, and rows
+    numbered by partition. Writing cuts the lineage, so a lost executor costs a re-read,
+    not a recomputation; readers prune to the columns they use (a reliable
+    ``checkpoint`` of an uncached plan would compute it twice).
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -265,6 +265,37 @@ def test_allocation(spark):
                       ("I-4-1", "Feedlot"): Decimal("0.01"), ("I-4-1", "Cow/Calf"): Decimal("0.00")}
 
 
+def test_split_three_ways_negative_amount(spark):
+    shares = AL.herd_shares(spark.createDataFrame(
+        [("L1", "2025-01", m, 5) for m in ("C", "A", "B")],
+        "location string, year_month_key string, operation_mode string, head_count long"))
+    tx = spark.createDataFrame(
+        [("AA", "B-1-1", "L1", dt.date(2025, 1, 3), None, Decimal("-10.00"))],
+        "corp string, TransactionID string, location string, TxnDate date, Class string, "
+        "Line_Amount decimal(18,2)")
+    out = AL.allocate(tx, shares).collect()
+    splits = {r["operation"]: r["amount"] for r in out if r["record_type"] == "synthetic_split"}
+    assert splits == {"A": Decimal("-3.34"), "B": Decimal("-3.33"), "C": Decimal("-3.33")}
+    assert sum(r["amount"] for r in out) == Decimal("-10.00")
+
+
+def test_position_in_group_spans_partitions(spark):
+    from pyspark.sql import Window
+    rows = [("hot", 1, i * 3) for i in range(3000)]
+    rows += [("cold", g, 10_000 + i) for g in range(5) for i in range(g * 7)]
+    rows += [(None, None, 50_000 + i) for i in range(4)]
+    df = spark.createDataFrame(rows, "k string, g int, id long").repartition(6)
+    got = INC.position_in_group(df, ["k", "g"], "id", partitions=8)
+    parts = (df.repartitionByRange(8, "k", "g", "id").withColumn("_p", F.spark_partition_id())
+             .where(F.col("k") == "hot").select("_p").distinct().collect())
+    assert len(parts) > 1
+    w = Window.partitionBy("k", "g").orderBy("id")
+    want = df.withColumn("_pos", F.row_number().over(w))
+    def rows_of(d):
+        return sorted((r["id"], r["k"], r["g"], r["_pos"]) for r in d.collect())
+    assert rows_of(got) == rows_of(want)
+
+
 def test_required_keys(spark):
     docs = spark.createDataFrame([(1, json.dumps({"a": None, "b": {"c": 1}, "z": 0})),
                                   (2, json.dumps({"b": {}})), (3, json.dumps({"a": 1, "b": 2})),
