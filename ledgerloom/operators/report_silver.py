@@ -146,18 +146,18 @@ def walk_files(files: DataFrame, depth: int = 6, max_depth: int = 64) -> DataFra
 
     The walk starts with ``depth`` levels; files that still have open nodes (real
     reports are a handful of levels deep) are walked again with twice the depth, up to
-    ``max_depth``, so shallow files never pay for deep ones. Only the ids of deep files
-    reach the driver."""
+    ``max_depth``, so shallow files never pay for deep ones. Deep files are picked by a
+    semi-join on their ids; nothing but an emptiness check reaches the driver."""
     parsed = T.parse_reports(files)
     nodes = materialise(T.walk(parsed, max_depth=depth), "nodes")
     while depth < max_depth:
-        deep = [r["file_id"] for r in
-                nodes.where(F.col("err") == "too_deep").select("file_id").distinct().collect()]
-        if not deep:
+        deep = nodes.where(F.col("err") == "too_deep").select("file_id").distinct()
+        if deep.isEmpty():
             break
         depth = min(depth * 2, max_depth)
-        again = materialise(T.walk(parsed.where(F.col("file_id").isin(deep)), max_depth=depth), "nodes")
-        nodes = nodes.where(~F.col("file_id").isin(deep)).unionByName(again)
+        again = materialise(T.walk(parsed.join(deep, "file_id", "left_semi"), max_depth=depth),
+                            "nodes")
+        nodes = nodes.join(deep, "file_id", "left_anti").unionByName(again)
     return nodes
 
 

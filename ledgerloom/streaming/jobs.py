@@ -111,8 +111,8 @@ def report_fold(table: str, registry: str, quarantine: str, staging: str, report
         winners = (spark.read.parquet(registry).groupBy("path")
                    .agg(F.max_by("file_id", order).alias("file_id")))
         new_ids = winners.join(keys.select("file_id"), "file_id", "left_semi")
-        replaced = [r["path"] for r in new_ids.select("path").collect()]
-        if not replaced:
+        replaced = new_ids.select("path")
+        if replaced.isEmpty():
             return
         stage = f"{staging}/batch={batch_id}"
         files = batch.join(new_ids.select("file_id"), "file_id", "left_semi")
@@ -121,9 +121,9 @@ def report_fold(table: str, registry: str, quarantine: str, staging: str, report
         touched = {tuple(r) for r in rows.select(*parts).distinct().collect()}
         if _exists(spark, table):
             old = spark.read.parquet(table)
-            gone = old.where(F.col("path").isin(replaced))
+            gone = old.join(replaced, "path", "left_semi")
             touched |= {tuple(r) for r in gone.select(*parts).distinct().collect()}
-            keep = (old.where(~F.col("path").isin(replaced))
+            keep = (old.join(replaced, "path", "left_anti")
                     .where(sinks.lit_keys(parts, touched)))
             rows = keep.unionByName(rows.select(*keep.columns))
         sinks.scoped_overwrite(rows, table, f"{stage}/rows", parts, touched)
