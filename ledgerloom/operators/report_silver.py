@@ -147,13 +147,15 @@ def walk_files(files: DataFrame, depth: int = 6, max_depth: int = 64) -> DataFra
     The walk starts with ``depth`` levels; files that still have open nodes (real
     reports are a handful of levels deep) are walked again with twice the depth, up to
     ``max_depth``, so shallow files never pay for deep ones. Deep files are picked by a
-    semi-join on their ids; nothing but an emptiness check reaches the driver."""
+    semi-join on their ids; only a count reaches the driver (one job, where an emptiness
+    test would scan partitions in growing rounds when nothing matches)."""
     parsed = T.parse_reports(files)
     nodes = materialise(T.walk(parsed, max_depth=depth), "nodes")
     while depth < max_depth:
-        deep = nodes.where(F.col("err") == "too_deep").select("file_id").distinct()
-        if deep.isEmpty():
+        open_nodes = nodes.where(F.col("err") == "too_deep")
+        if open_nodes.count() == 0:
             break
+        deep = open_nodes.select("file_id").distinct()
         depth = min(depth * 2, max_depth)
         again = materialise(T.walk(parsed.join(deep, "file_id", "left_semi"), max_depth=depth),
                             "nodes")
