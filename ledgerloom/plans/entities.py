@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import variant as V
@@ -399,7 +399,8 @@ def fx_daily_filled(spark: SparkSession, root: str, through: dt.date = dt.date(2
 
 
 def _top(lines: DataFrame, party: str, value: str, negative: str, n: int = 5) -> DataFrame:
-    from pyspark.sql import Window
+    """Top ``n`` parties per company and fiscal year by signed line amount. The rank filter
+    lets Spark keep only ``n`` rows per group in each task before the shuffle."""
     amt = F.when(F.substring("TransactionID", 1, 1) == negative, -F.col("Line_Amount")).otherwise(
         F.col("Line_Amount"))
     per = (lines.where(F.col(party).isNotNull() & F.col("TxnDate").isNotNull())

@@ -92,3 +92,9 @@ def test_bronze_ranking_windows_see_no_payload(spark, data_dir):
     windows = inputs_of(p, "Window")
     assert windows
     assert not any("payload" in cols for cols in windows)
+
+
+def test_top_parties_limit_rows_before_the_shuffle(spark, data_dir):
+    p = plan(PE.top_customers_by_revenue(spark, f"{data_dir}/sf0.001"))
+    assert re.search(r"WindowGroupLimit \(\d+\)", p)
+    assert "Partial" in p
