@@ -14,9 +14,11 @@ def connected_components(edges: DataFrame, part: str, a: str, b: str,
 
     Min-label propagation: every node starts with its own label and repeatedly takes the
     smallest label among itself and its neighbours (strings compare by code point). Each
-    round is one join and one aggregate, checkpointed to keep the plan flat; it stops
-    when no label changes. Returns ``part, node, component_id`` (the smallest node label
-    of the component) and ``size`` for components of at least two nodes.
+    round is one join and one aggregate that also keeps the node's previous label,
+    checkpointed to the shared folder to keep the plan flat; the round's changes are then
+    a filter over the checkpointed rows, with no second join. It stops when no label changes. Returns ``part, node,
+    component_id`` (the smallest node label of the component) and ``size`` for
+    components of at least two nodes.
     """
     shared_dir(edges.sparkSession)
     e = edges.select(part, F.col(a).alias("src"), F.col(b).alias("dst")).where(
@@ -27,13 +29,13 @@ def connected_components(edges: DataFrame, part: str, a: str, b: str,
               .withColumn("label", F.col("node")).checkpoint(eager=True))
     for _ in range(max_rounds):
         cand = (e.join(labels.withColumnRenamed("node", "src"), [part, "src"])
-                .select(part, F.col("dst").alias("node"), "label"))
-        new = (labels.unionByName(cand).groupBy(part, "node")
-               .agg(F.min("label").alias("label"))).checkpoint(eager=True)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), [part, "node"])
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
+                .select(part, F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("old")))
+        mine = labels.select(part, "node", "label", F.col("label").alias("old"))
+        new = (mine.unionByName(cand).groupBy(part, "node")
+               .agg(F.min("label").alias("label"), F.min("old").alias("old"))
+               .checkpoint(eager=True))
+        labels = new.select(part, "node", "label")
+        if new.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")

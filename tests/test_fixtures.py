@@ -296,6 +296,40 @@ def test_position_in_group_spans_partitions(spark):
     assert rows_of(got) == rows_of(want)
 
 
+def test_connected_components_match_union_find(spark):
+    from ledgerloom.operators import graph as G
+    # made-up links: a 12-step chain, a star, a pair, a self-loop, NULL ends, and two
+    # companies that reuse the same node names
+    edges = [("AA", f"n{i}", f"n{i + 1}") for i in range(12)]
+    edges += [("AA", "hub", f"s{i}") for i in range(4)] + [("AA", "s3", "s0")]
+    edges += [("AA", "p", "q"), ("AA", "q", "p"), ("AA", "solo", "solo"), ("AA", None, "x"), ("AA", "y", None)]
+    edges += [("BB", "n0", "n5"), ("BB", "n5", "z")]
+    df = spark.createDataFrame(edges, "corp string, a string, b string")
+    got = {(r["corp"], r["node"]): (r["component_id"], r["size"])
+           for r in G.connected_components(df, "corp", "a", "b").collect()}
+
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+    for corp, a, b in edges:
+        if a is not None and b is not None and a != b:
+            ra, rb = find((corp, a)), find((corp, b))
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for node in parent:
+        groups.setdefault(find(node), []).append(node)
+    want = {}
+    for members in groups.values():
+        if len(members) >= 2:
+            label = min(m[1] for m in members)
+            for m in members:
+                want[m] = (label, len(members))
+    assert got == want
+
+
 def test_required_keys(spark):
     docs = spark.createDataFrame([(1, json.dumps({"a": None, "b": {"c": 1}, "z": 0})),
                                   (2, json.dumps({"b": {}})), (3, json.dumps({"a": 1, "b": 2})),
