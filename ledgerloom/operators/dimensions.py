@@ -157,7 +157,7 @@ def account_tree_paths(dim_snapshots: DataFrame, max_depth: int = 64) -> DataFra
     rounds = 0
     while (1 << rounds) < max_depth:
         state = state.checkpoint(eager=True)
-        if state.where(F.col("anc").isNotNull()).isEmpty():
+        if state.where(F.col("anc").isNotNull()).limit(1).count() == 0:
             break
         other = state.select("corp", F.col("record_id").alias("anc"), F.col("anc").alias("anc2"),
                              F.col("root").alias("root2"), F.col("depth").alias("depth2"),

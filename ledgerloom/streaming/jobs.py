@@ -112,7 +112,7 @@ def report_fold(table: str, registry: str, quarantine: str, staging: str, report
                    .agg(F.max_by("file_id", order).alias("file_id")))
         new_ids = winners.join(keys.select("file_id"), "file_id", "left_semi")
         replaced = new_ids.select("path")
-        if replaced.isEmpty():
+        if replaced.limit(1).count() == 0:
             return
         stage = f"{staging}/batch={batch_id}"
         files = batch.join(new_ids.select("file_id"), "file_id", "left_semi")
