@@ -2,44 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.workspace import shared_dir
+from ..sources.workspace import materialise
+
+
+def _large_star(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
+    both = pairs.select(*keys, F.col("hi").alias("node"), F.col("lo").alias("other")).unionByName(
+        pairs.select(*keys, F.col("lo").alias("node"), F.col("hi").alias("other")))
+    least = both.groupBy(*keys, "node").agg(F.min("other").alias("least"))
+    return (both.where(F.col("other") > F.col("node")).join(least, [*keys, "node"])
+            .select(*keys, F.col("other").alias("hi"), F.least("least", "node").alias("lo")).distinct())
+
 
+def _small_star(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = pairs.groupBy(*keys, "hi").agg(F.min("lo").alias("least"))
+    moved = (pairs.join(least, [*keys, "hi"]).where(F.col("lo") != F.col("least"))
+             .select(*keys, F.col("lo").alias("hi"), F.col("least").alias("lo")))
+    return moved.unionByName(least.withColumnRenamed("least", "lo")).distinct()
 
-def connected_components(edges: DataFrame, part: str, a: str, b: str,
-                         max_rounds: int = 64) -> DataFrame:
-    """Components of the graph within each ``part`` value.
 
-    Min-label propagation: every node starts with its own label and repeatedly takes the
-    smallest label among itself and its neighbours (strings compare by code point). Each
-    round is one join and one aggregate that also keeps the node's previous label,
-    checkpointed to the shared folder to keep the plan flat; the round's changes are then
-    a filter over the checkpointed rows, with no second join. It stops when no label changes. Returns ``part, node,
-    component_id`` (the smallest node label of the component) and ``size`` for
-    components of at least two nodes.
+def connected_components(edges: DataFrame, a: str, b: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Components of the graph with edges ``a`` - ``b``, within each value of ``keys``.
+
+    Alternates the large-star and small-star steps, which turn every component into a star
+    around its smallest node in a number of rounds that grows with the logarithm of the
+    longest path. It runs until a round changes nothing. Each round is written once to the
+    shared folder, so a lost executor costs a re-read. Returns ``keys``, ``node`` and
+    ``component_id`` (the component's smallest node) for every node with an edge to another
+    node; null ends and loops are no edges.
     """
-    shared_dir(edges.sparkSession)
-    e = edges.select(part, F.col(a).alias("src"), F.col(b).alias("dst")).where(
-        F.col("src").isNotNull() & F.col("dst").isNotNull())
-    e = e.unionByName(e.select(part, F.col("dst").alias("src"), F.col("src").alias("dst")))
-    e = e.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = (e.select(part, F.col("src").alias("node")).distinct()
-              .withColumn("label", F.col("node")).checkpoint(eager=True))
-    for _ in range(max_rounds):
-        cand = (e.join(labels.withColumnRenamed("node", "src"), [part, "src"])
-                .select(part, F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("old")))
-        mine = labels.select(part, "node", "label", F.col("label").alias("old"))
-        new = (mine.unionByName(cand).groupBy(part, "node")
-               .agg(F.min("label").alias("label"), F.min("old").alias("old"))
-               .checkpoint(eager=True))
-        labels = new.select(part, "node", "label")
-        if new.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy(part, "label").agg(F.count(F.lit(1)).alias("size"))
-    return (labels.join(sizes, [part, "label"])
-            .where(F.col("size") >= 2)
-            .select(part, "node", F.col("label").alias("component_id"), "size"))
+    k = list(keys)
+
+    def state(df: DataFrame) -> tuple:
+        digest = F.xxhash64(*k, "hi", "lo").cast("decimal(38,0)")
+        return tuple(df.agg(F.count(F.lit(1)), F.sum(digest)).first())
+
+    pairs = materialise(
+        edges.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
+        .select(*k, F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct(), "components")
+    before, now = None, state(pairs)
+    while now != before:
+        pairs = materialise(_small_star(_large_star(pairs, k), k), "components")
+        before, now = now, state(pairs)
+    leaves = pairs.select(*k, F.col("hi").alias("node"), F.col("lo").alias("component_id"))
+    return leaves.unionByName(
+        pairs.select(*k, F.col("lo").alias("node"), F.col("lo").alias("component_id")).distinct())

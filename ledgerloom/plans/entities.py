@@ -311,8 +311,9 @@ def linked_txn_chains(spark: SparkSession, root: str) -> DataFrame:
     edges = header.unionByName(line_links).select(
         "corp", "a", F.concat(V.get_str(F.col("l"), "TxnType"), F.lit(":"),
                               V.get_str(F.col("l"), "TxnId")).alias("b")).where(F.col("b").isNotNull())
-    comps = G.connected_components(edges, "corp", "a", "b")
-    return comps.select("corp", "node", "component_id", "size")
+    comps = G.connected_components(edges, "a", "b", keys=["corp"])
+    sizes = comps.groupBy("corp", "component_id").agg(F.count(F.lit(1)).alias("size"))
+    return comps.join(sizes, ["corp", "component_id"]).select("corp", "node", "component_id", "size")
 
 
 def distinct_counterparties_monthly(spark: SparkSession, root: str) -> DataFrame:

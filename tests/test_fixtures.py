@@ -3,6 +3,7 @@ writes, entities, versions, allocation and contracts."""
 
 import datetime as dt
 import json
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -298,15 +299,18 @@ def test_position_in_group_spans_partitions(spark):
 
 def test_connected_components_match_union_find(spark):
     from ledgerloom.operators import graph as G
-    # made-up links: a 12-step chain, a star, a pair, a self-loop, NULL ends, and two
+    # made-up links: a 200-step chain, a star, a pair, a self-loop, NULL ends, and two
     # companies that reuse the same node names
-    edges = [("AA", f"n{i}", f"n{i + 1}") for i in range(12)]
+    edges = [("AA", f"n{i}", f"n{i + 1}") for i in range(200)]
     edges += [("AA", "hub", f"s{i}") for i in range(4)] + [("AA", "s3", "s0")]
     edges += [("AA", "p", "q"), ("AA", "q", "p"), ("AA", "solo", "solo"), ("AA", None, "x"), ("AA", "y", None)]
     edges += [("BB", "n0", "n5"), ("BB", "n5", "z")]
     df = spark.createDataFrame(edges, "corp string, a string, b string")
-    got = {(r["corp"], r["node"]): (r["component_id"], r["size"])
-           for r in G.connected_components(df, "corp", "a", "b").collect()}
+    found = [tuple(r) for r in G.connected_components(df, "a", "b", keys=["corp"])
+             .select("corp", "node", "component_id").collect()]
+    size = Counter((corp, c) for corp, _, c in found)
+    got = {(corp, node): (c, size[corp, c]) for corp, node, c in found}
+    assert len(got) == len(found)
 
     parent = {}
 
