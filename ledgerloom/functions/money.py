@@ -30,3 +30,12 @@ def sum_money(c: Column) -> Column:
 def round_cents(c: Column) -> Column:
     """Round half away from zero to cents."""
     return F.round(c, 2).cast(MONEY)
+
+
+def share_of(amount: Column, part: Column, total: Column) -> Column:
+    """``amount * part / total`` in cents, half away from zero, by whole numbers only (a
+    decimal quotient would be rounded twice)."""
+    cents = (F.abs(amount) * 100).cast("decimal(20,0)")
+    whole = F.call_function("div", 2 * cents * part.cast("decimal(12,0)") + total.cast("decimal(12,0)"),
+                            2 * total.cast("decimal(12,0)"))
+    return (F.signum(amount).cast("int") * whole.cast("decimal(18,0)") / 100).cast(MONEY)

@@ -51,6 +51,8 @@ def is_array(v: Column) -> Column:
 
 def is_truthy(v: Column) -> Column:
     """Python truthiness of a JSON value: not absent, null, empty, zero or false."""
-    text = F.to_json(v)
-    return (v.isNotNull() & ~is_json_null(v)
-            & ~text.isin("{}", "[]", '""', "false", "0", "0.0"))
+    fields, items = F.try_variant_get(v, "$", "map<string, variant>"), as_array(v)
+    # Only plain values are turned into text, never a whole object or array.
+    return F.coalesce(
+        F.when(fields.isNotNull(), F.size(fields) > 0).when(items.isNotNull(), F.size(items) > 0)
+        .otherwise(~is_json_null(v) & ~F.to_json(v).isin('""', "false", "0", "0.0")), F.lit(False))

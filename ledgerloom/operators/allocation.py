@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import fiscal_year_of_key, year_month
-from ..functions.money import MONEY, round_cents
+from ..functions.money import MONEY, share_of
 
 # Operation labels recognised in a transaction's class, in the spelling they are reported.
 OPERATION_LABELS = ("Feedlot", "Cow/Calf")
@@ -60,7 +60,7 @@ def split_rows(eligible: DataFrame, shares: DataFrame) -> DataFrame:
     j = eligible.join(ordered, ["location", "year_month_key"])
     parts = F.transform("_shares", lambda s, i: F.struct(
         s["operation_mode"].alias("mode"), i.alias("i"),
-        round_cents(F.col("Line_Amount") * s["head"] / s["total"]).alias("amt")))
+        share_of(F.col("Line_Amount"), s["head"], s["total"]).alias("amt")))
     total = F.aggregate(F.col("_parts"), F.lit(0).cast(_SUM),
                         lambda acc, p: (acc + p["amt"]).cast(_SUM))
     return (j.withColumn("_parts", parts)

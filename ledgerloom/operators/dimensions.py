@@ -133,15 +133,15 @@ def dimension_history(dim_snapshots: DataFrame, skip: tuple[str, ...] = ("Term",
                       (F.col("to_no") == F.col("last_no")).alias("is_current"), "name", "active")
 
 
-def account_tree_paths(dim_snapshots: DataFrame, max_depth: int = 64) -> DataFrame:
+def account_tree_paths(dim_snapshots: DataFrame) -> DataFrame:
     """Chain of parents to the root for every current account: ``depth`` (1 for a root),
     the root's ``Id`` and the ``AcctNum`` values from the root down joined by ':'.
 
     Pointer doubling: every round replaces each account's pending ancestor by that
-    ancestor's own pending ancestor, prepending its path segment, so ``log2(max_depth)``
-    rounds of one join resolve any chain. Each round is checkpointed to keep the plan
-    flat. Accounts on or below a loop (or deeper than ``max_depth``) stay unresolved
-    and get NULLs. A parent missing from the snapshot makes the account a root.
+    ancestor's own pending ancestor, prepending its path segment, so a chain of any length
+    takes a number of rounds that grows with its logarithm. Each round is checkpointed to keep the plan
+    flat. Every round resolves some account until only those on or below a loop are
+    left, which get NULLs. A parent missing from the snapshot makes the account a root.
     """
     shared_dir(dim_snapshots.sparkSession)
     d = F.col("doc")
@@ -154,10 +154,11 @@ def account_tree_paths(dim_snapshots: DataFrame, max_depth: int = 64) -> DataFra
                      F.when(F.col("known"), F.col("parent")).alias("anc"),
                      F.when(F.col("known").isNull(), F.col("record_id")).alias("root"),
                      F.lit(1).alias("depth"), F.array("num").alias("path")))
-    rounds = 0
-    while (1 << rounds) < max_depth:
+    left = None
+    while True:
         state = state.checkpoint(eager=True)
-        if state.where(F.col("anc").isNotNull()).limit(1).count() == 0:
+        before, left = left, state.where(F.col("anc").isNotNull()).count()
+        if left in (0, before):
             break
         other = state.select("corp", F.col("record_id").alias("anc"), F.col("anc").alias("anc2"),
                              F.col("root").alias("root2"), F.col("depth").alias("depth2"),
@@ -171,7 +172,6 @@ def account_tree_paths(dim_snapshots: DataFrame, max_depth: int = 64) -> DataFra
                          .otherwise(F.col("depth")).alias("depth"),
                          F.when(pending, F.concat("path2", "path")).otherwise(F.col("path"))
                          .alias("path")))
-        rounds += 1
     done = F.col("anc").isNull() & F.col("root").isNotNull()
     return state.select("corp", "record_id",
                         F.when(done, F.col("depth")).cast("int").alias("depth"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import year_month
@@ -67,26 +67,15 @@ def amount_quantiles(gl_silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
             .select("corp", "acc_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
 
 
-def exact_when_small(df: DataFrame, keys: list[str], value: str, name: str,
-                     rsd: float = 0.02, small: int = 200) -> DataFrame:
-    """Distinct count of ``value`` per ``keys``: a HyperLogLog estimate, replaced by the
-    exact count for groups whose estimate is below ``small``.
-
-    The exact pass only touches the small groups, so its distinct pairs are bounded by
-    ``small`` per group; large groups keep the bounded-memory estimate.
-    """
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small_keys = est.where(F.col("_est") < small).select(*keys)
-    exact = (df.where(F.col(value).isNotNull()).select(*keys, value)
-             .join(small_keys, keys, "left_semi").distinct()
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, keys, "left")
-            .select(*keys, F.when(F.col("_est") < small, F.coalesce("_exact", F.lit(0)))
-                    .otherwise(F.col("_est")).cast("bigint").alias(name)))
+def distinct_count(value: Column | str) -> Column:
+    """Aggregate: the number of distinct non-NULL values, by a Theta sketch. It is exact up to
+    16,384 values and keeps a bounded size (an error of about 1 %) beyond."""
+    sketch = F.theta_sketch_agg(value, 14)
+    return F.coalesce(F.round(F.theta_sketch_estimate(sketch)), F.lit(0)).cast("bigint")
 
 
 def column_profile(silver: DataFrame, columns: list[str]) -> DataFrame:
-    """Filled and blank counts (exact) and distinct values (estimated, exact when small)
+    """Filled and blank counts (exact) and distinct values (exact up to a bound)
     per Silver column."""
     counts = silver.agg(*[F.count(F.col(f"`{c}`")).alias(f"nn{i}") for i, c in enumerate(columns)],
                         *[F.count_if(F.col(f"`{c}`") == "").alias(f"bl{i}")
@@ -97,7 +86,7 @@ def column_profile(silver: DataFrame, columns: list[str]) -> DataFrame:
     long = silver.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("col_name"), F.col(f"`{c}`").alias("v")) for c in columns])))
     long = long.where(F.col("v").isNotNull() & (F.col("v") != ""))
-    distinct = exact_when_small(long, ["col_name"], "v", "approx_distinct")
+    distinct = long.groupBy("col_name").agg(distinct_count("v").alias("approx_distinct"))
     return (stacked.join(distinct, "col_name", "left")
             .select("col_name", "non_null", "blank",
                     F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct")))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions import variant as V
 from ..functions.dates import fiscal_year, lenient_date
-from ..sources.workspace import materialise, run_dir
+from ..sources.workspace import materialise
 from . import report_tree as T
 
 # Columns that never get an ``_id`` companion, as the report layout defines them.
@@ -92,7 +92,7 @@ def _value_of(arr: Column, key: Column) -> Column:
 
 
 @functools.lru_cache(maxsize=64)
-def _projection(columns: tuple[str, ...], keys: tuple[str, ...], context_id: int) -> list[Column]:
+def _projection(columns: tuple[str, ...], keys: tuple[str, ...], application: str) -> list[Column]:
     arr = F.col("_a")
     body = [column_value(arr, c).alias(c) for c in columns if c not in CONTEXT_COLUMNS]
     return [*[F.col(k) for k in keys], F.col("corp"), F.col("acc_id"), F.col("acc_full"), *body]
@@ -103,8 +103,7 @@ def silver_projection(data_nodes: DataFrame, columns: list[str]) -> DataFrame:
     with_arr = data_nodes.withColumn("_a", cell_arrays(F.col("names"), F.col("cells")))
     keys = tuple(c for c in ("file_id", "report", "path", "period_start", "fetched_at", "pos",
                              "node_path") if c in data_nodes.columns)
-    ctx = id(data_nodes.sparkSession.sparkContext)
-    return with_arr.select(*_projection(tuple(columns), keys, ctx))
+    return with_arr.select(*_projection(tuple(columns), keys, data_nodes.sparkSession.sparkContext.applicationId))
 
 
 def add_fiscal_year(df: DataFrame, date_col: str = "date", cut_off: int | None = 11) -> DataFrame:
@@ -141,35 +140,28 @@ def report_files_of(report_files: DataFrame, report: str | None) -> DataFrame:
     return T.current_files(df)
 
 
-def walk_files(files: DataFrame, depth: int = 6, max_depth: int = 64) -> DataFrame:
-    """Parse and walk report files into a materialised node table.
-
-    The walk starts with ``depth`` levels; files that still have open nodes (real
-    reports are a handful of levels deep) are walked again with twice the depth, up to
-    ``max_depth``, so shallow files never pay for deep ones. Deep files are picked by a
-    semi-join on their ids; only a count reaches the driver (one job, where an emptiness
-    test would scan partitions in growing rounds when nothing matches)."""
-    parsed = T.parse_reports(files)
-    nodes = materialise(T.walk(parsed, max_depth=depth), "nodes")
-    while depth < max_depth:
-        open_nodes = nodes.where(F.col("err") == "too_deep")
-        if open_nodes.count() == 0:
-            break
-        deep = open_nodes.select("file_id").distinct()
-        depth = min(depth * 2, max_depth)
-        again = materialise(T.walk(parsed.join(deep, "file_id", "left_semi"), max_depth=depth),
-                            "nodes")
-        nodes = nodes.join(deep, "file_id", "left_anti").unionByName(again)
-    return nodes
-
-
-def run_report(files: DataFrame, max_depth: int = 64, strict: bool = False) -> ReportRun:
+def walk_files(files: DataFrame, levels: int = 6) -> DataFrame:
+    """Parse and walk report files into a materialised node table, however deep they are.
+
+    The walk takes ``levels`` levels at a time and goes on from the nodes still open, so
+    shallow files never pay for deep ones and no node is visited twice. Only a count reaches
+    the driver (one job, where an emptiness test would scan partitions in growing rounds when
+    nothing matches)."""
+    part = materialise(T.walk(T.parse_reports(files), levels), "nodes")
+    nodes = part.where("rest is null")
+    while part.where("rest is not null").count():
+        part = materialise(T.walk_on(part, levels), "nodes")
+        nodes = nodes.unionByName(part.where("rest is null"))
+    return nodes.drop("rest")
+
+
+def run_report(files: DataFrame, strict: bool = False) -> ReportRun:
     """Walk, validate and project already-chosen report files.
 
     ``strict`` raises before anything is returned (and so before any write) when a file
     is rejected; otherwise rejected files are left out and listed in ``rejected``.
     """
-    nodes = walk_files(files, max_depth=max_depth)
+    nodes = walk_files(files)
     rejected = T.quarantine(nodes)
     if strict:
         bad = rejected.limit(5).collect()
@@ -185,6 +177,6 @@ def run_report(files: DataFrame, max_depth: int = 64, strict: bool = False) -> R
 
 
 def report_silver(report_files: DataFrame, report: str, cut_off: int | None = 11,
-                  max_depth: int = 64, strict: bool = False) -> DataFrame:
+                  strict: bool = False) -> DataFrame:
     """Silver rows of one report (``pl`` or ``gl``) from its current valid files."""
-    return run_report(report_files_of(report_files, report), max_depth, strict).silver(cut_off)
+    return run_report(report_files_of(report_files, report), strict).silver(cut_off)

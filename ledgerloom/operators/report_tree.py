@@ -3,10 +3,10 @@
 A report is ``{Columns: {Column: [{ColTitle}]}, Rows?: {Row?: [Node]}}`` where a node is a
 Data leaf (``ColData`` cells) or a Section (``Header``, ``Rows``, ``Summary``). The tree is
 walked entirely inside Spark: each document is parsed once to VARIANT, then the same step
-is applied ``max_depth`` times. A step classifies every open node and replaces it by its
+is applied a few times. A step classifies every open node and replaces it by its
 finished self plus its open children, so the whole walk is one scan and a chain of
-generators with no shuffle and no Python workers. A node still open after the last step
-is reported as ``too_deep`` rather than silently lost.
+generators with no shuffle and no Python workers. Nodes still open after the last step keep
+their subtree in ``rest``, from which the walk goes on.
 
 Node types, first match wins (absent/``null``/empty are told apart as the rules need):
 
@@ -36,6 +36,7 @@ from ..sources.tables import spread
 DESCEND = ("account", "category", "parent_data")
 NODE_KINDS = ("data", "account", "category", "parent_data", "summary_only",
               "category_end", "unspecified", "invalid")
+NODE_COLUMNS = ("pos", "node_path", "depth", "kind", "err", "acc_id", "acc_full", "cells", "hval", "rest")
 
 def current_files(report_files: DataFrame) -> DataFrame:
     """The current landing of each path: latest ``fetched_at``, ties by larger ``file_id``.
@@ -129,7 +130,7 @@ def _classify(n: Column) -> Column:
 
 
 @functools.lru_cache(maxsize=64)
-def _step_columns(carry: tuple[str, ...], context_id: int) -> tuple[list[Column], list[Column]]:
+def _step_columns(carry: tuple[str, ...], application: str) -> tuple[list[Column], list[Column]]:
     """The two select lists of one walk step (built once per column layout and session;
     Columns are unresolved expressions, so they apply to every step's DataFrame)."""
     s = F.col("s")
@@ -176,22 +177,24 @@ def _step(df: DataFrame, carry: list[str]) -> DataFrame:
     The node's type, children and first header cell are computed once in a projection
     (shared subexpressions are evaluated once per row); the generator only assembles
     the finished row and the child rows from them."""
-    first, second = _step_columns(tuple(carry), id(df.sparkSession.sparkContext))
+    first, second = _step_columns(tuple(carry), df.sparkSession.sparkContext.applicationId)
     return df.select(*first).select(*second)
 
 
-def _state(pos: Column, node: Column, kind: Column, is_open: bool) -> Column:
+def _state(pos: Column, node: Column, kind: Column, is_open: bool,
+           acc_id: Column | None = None, acc_full: Column | None = None) -> Column:
+    none = F.lit(None).cast("string")
     return F.struct(
         pos.alias("pos"), node.alias("node"),
-        F.lit(None).cast("string").alias("acc_id"),
-        F.lit(None).cast("string").alias("acc_full"),
+        (none if acc_id is None else acc_id).alias("acc_id"),
+        (none if acc_full is None else acc_full).alias("acc_full"),
         F.lit(is_open).alias("open"), kind.alias("kind"),
         F.lit(None).cast("string").alias("err"),
         F.lit(None).cast("array<variant>").alias("cells"),
         F.lit(None).cast("string").alias("hval"))
 
 
-def walk(parsed: DataFrame, max_depth: int = 6) -> DataFrame:
+def walk(parsed: DataFrame, levels: int = 6) -> DataFrame:
     """Every file as one ``kind = 'file'`` row, plus all visited nodes of parseable files.
 
     One row per node: the file's columns plus ``pos`` (1-based positions through the
@@ -199,7 +202,8 @@ def walk(parsed: DataFrame, max_depth: int = 6) -> DataFrame:
     '.'), ``depth``, ``kind``, ``err`` (error class of an invalid node), ``acc_id`` and
     ``acc_full`` (for an account its own, otherwise the nearest account above),
     ``cells`` (``ColData`` of a data node, ``Summary.ColData`` of a section) and
-    ``hval`` (first header value).
+    ``hval`` (first header value). ``rest`` is NULL but for nodes below the first ``levels``:
+    they have no ``kind`` yet, and :func:`walk_on` continues from them.
     """
     carry = [c for c in parsed.columns if c not in ("doc", "payload")]
     top = V.as_array(V.get(F.col("doc"), "Rows", "Row"))
@@ -210,8 +214,19 @@ def walk(parsed: DataFrame, max_depth: int = 6) -> DataFrame:
         .otherwise(F.array().cast("array<variant>")),
         lambda c, i: _state(F.array((i + 1).cast("int")), c,
                             F.lit(None).cast("string"), True)))
-    df = parsed.select(*carry, F.explode(level0).alias("s"))
-    for _ in range(max_depth):
+    return _walk(parsed.select(*carry, F.explode(level0).alias("s")), carry, levels)
+
+
+def walk_on(nodes: DataFrame, levels: int = 6) -> DataFrame:
+    """Continue a walk from its open nodes (``rest`` set), by ``levels`` more."""
+    carry = [c for c in nodes.columns if c not in NODE_COLUMNS]
+    start = _state(F.col("pos"), F.col("rest"), F.lit(None).cast("string"), True,
+                   F.col("acc_id"), F.col("acc_full"))
+    return _walk(nodes.where("rest is not null").select(*carry, start.alias("s")), carry, levels)
+
+
+def _walk(df: DataFrame, carry: list[str], levels: int) -> DataFrame:
+    for _ in range(levels):
         df = _step(df, carry)
     s = F.col("s")
     return df.select(
@@ -219,11 +234,11 @@ def walk(parsed: DataFrame, max_depth: int = 6) -> DataFrame:
         s.getField("pos").alias("pos"),
         F.array_join(s.getField("pos"), ".").alias("node_path"),
         F.size(s.getField("pos")).alias("depth"),
-        F.when(s.getField("open"), F.lit("invalid")).otherwise(s.getField("kind")).alias("kind"),
-        F.when(s.getField("open"), F.lit("too_deep")).otherwise(s.getField("err")).alias("err"),
+        s.getField("kind").alias("kind"), s.getField("err").alias("err"),
         s.getField("acc_id").alias("acc_id"), s.getField("acc_full").alias("acc_full"),
         F.transform(s.getField("cells"), plain_cell).alias("cells"),
-        s.getField("hval").alias("hval"))
+        s.getField("hval").alias("hval"),
+        F.when(s.getField("open"), s.getField("node")).alias("rest"))
 
 
 def cell_value(c: Column) -> Column:
@@ -243,8 +258,7 @@ def plain_cell(c: Column) -> Column:
 
 def files_of(nodes: DataFrame) -> DataFrame:
     """The file rows of a walk: one per file with its file-level columns."""
-    return nodes.where(F.col("kind") == "file").drop(
-        "pos", "node_path", "depth", "kind", "err", "acc_id", "acc_full", "cells", "hval")
+    return nodes.where(F.col("kind") == "file").drop(*NODE_COLUMNS)
 
 
 def visited(nodes: DataFrame) -> DataFrame:

@@ -17,10 +17,12 @@ from ..operators import entities as E
 from ..operators import graph as G
 from ..operators import incremental as INC
 from ..operators import label_model as LM
-from ..operators.report_analytics import exact_when_small
+from ..operators.report_analytics import distinct_count
 from ..sources import sinks
 from ..sources.tables import read_table, spread
+from ..sources.versions import read_newest
 from ..sources.workspace import run_dir
+from ..streaming.jobs import fold_entities
 
 UTC = dt.timezone.utc
 
@@ -61,7 +63,8 @@ def _write_read(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    back = df.sparkSession.read.parquet(path)
+    # With its schema, so that company codes of digits stay text.
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)
 
 
@@ -69,28 +72,19 @@ def incremental_merge(spark: SparkSession, root: str,
                       look_back: dt.timedelta = dt.timedelta(days=3)) -> DataFrame:
     """Current state per company, entity and ``Id``, maintained incrementally.
 
-    A first run folds all of Bronze into an empty state. The next run reads the marks of
-    succeeded loads, folds only records changed since them (with a look-back) into the
-    state, rewrites it through a staging folder partitioned by company, and only then
-    stores the advanced marks. Bronze is only read. Folding is idempotent, so a rerun
-    after a stop gives the same table."""
+    The first run folds all of Bronze into an empty state and stores the marks that it
+    reached. The next run reads these marks and folds only records changed since them (with a
+    look-back) into the companies that have any. Marks advance after the state is written.
+    Each run writes a version of its own, so a rerun after a stop gives the same table."""
     out = run_dir(spark, "current_state")
-    state_path, staging, marks_path = f"{out}/state", f"{out}/staging", f"{out}/marks"
     parsed = _parsed(spark, root)
-    runs = read_table(spark, root, "load_runs")
-    for step, changes in enumerate((parsed, None)):
-        current = None if step == 0 else spark.read.parquet(state_path)
-        if changes is None:
-            marks = INC.load_marks(runs)
-            changes = INC.changed_since(parsed, marks, look_back).drop("mark")
-        merged = INC.merge_latest(current, changes)
-        stage = f"{staging}/{step}"
-        merged.write.mode("overwrite").partitionBy("corp").parquet(stage)
-        sinks.write_partitions(spark.read.parquet(stage), state_path, ["corp"])
-        INC.next_marks(parsed, INC.load_marks(runs)).write.mode("overwrite").parquet(
-            f"{marks_path}/{step}")
-    state = spark.read.parquet(state_path)
-    return E.current_state(state)
+    marks, changes = INC.load_marks(read_table(spark, root, "load_runs")), parsed
+    for run in range(2):
+        fold_entities(changes, f"{out}/state", run)
+        reached = _write_read(INC.next_marks(parsed, marks), f"{out}/marks/{run}")
+        marks = reached.select("corp", "entity", F.col("new_mark").alias("mark"))
+        changes = INC.changed_since(parsed, marks, look_back).drop("mark")
+    return E.current_state(read_newest(spark, f"{out}/state"))
 
 
 def changed_since(spark: SparkSession, root: str) -> DataFrame:
@@ -125,14 +119,13 @@ def entity_version_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_land(spark: SparkSession, root: str) -> DataFrame:
-    """Land window-mode pulls unchanged, partitioned by entity, company, year, month and
-    page; re-landing a slice replaces that slice only, changed-mode pulls append."""
+    """Land window-mode pulls unchanged by entity, company, year, month and page; re-landing a slice replaces that slice only, changed-mode pulls append."""
     out = run_dir(spark, "bronze")
     raw = INC.one_per_raw_id(_raw(spark, root))
     pages = INC.bronze_pages(raw.where(F.col("pull_mode") == "window"))
-    cols = ["entity", "corp", "year", "month", "page"]
-    sinks.write_partitions(pages, f"{out}/window", cols)
-    back = spark.read.parquet(f"{out}/window")
+    # A slice is one partition with its pages inside, so landing fewer pages leaves none behind.
+    sinks.write_partitions(pages, f"{out}/window", ["entity", "corp", "year", "month"])
+    back = spark.read.schema(pages.schema).parquet(f"{out}/window")
     changed = raw.where(F.col("pull_mode") == "changed").select(
         "raw_id", "entity", "corp", F.to_date("pulled_at").alias("pulled_on"), "payload")
     changed.write.mode("append").partitionBy("entity", "corp", "pulled_on").parquet(f"{out}/changed")
@@ -149,11 +142,11 @@ def json_required_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_lines(spark: SparkSession, root: str) -> DataFrame:
     """Silver sales facts, written and read back."""
-    return _write_read(_sales(spark, root), f"{run_dir(spark, 'sales_lines')}/fact", ["corp"])
+    return _write_read(_sales(spark, root, True), f"{run_dir(spark, 'sales_lines')}/fact", ["corp"]).drop("links")
 
 
 def expense_lines(spark: SparkSession, root: str) -> DataFrame:
-    return _write_read(_expenses(spark, root), f"{run_dir(spark, 'expense_lines')}/fact", ["corp"])
+    return _write_read(_expenses(spark, root, True), f"{run_dir(spark, 'expense_lines')}/fact", ["corp"]).drop("links")
 
 
 def journal_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -184,8 +177,10 @@ def csv_export(spark: SparkSession, root: str) -> DataFrame:
         (F.date_format(c, "yyyy-MM-dd") if c == "TxnDate" else F.col(c).cast("string")).alias(c)
         for c in sales.columns])
     sinks.write_csv(text, f"{out}/sales_lines")
-    for sub in ("dimensions", "exports"):
-        sinks.write_csv(_items(spark, root), f"{out}/{sub}/item_dim")
+    snaps = read_table(spark, root, "dim_snapshots")
+    for name in ("account_dim", "item_dim", "party_dim", "class_location_dim"):
+        for sub in ("dimensions", "exports"):
+            sinks.write_csv(getattr(D, name)(snaps), f"{out}/{sub}/{name}")
     return sinks.read_csv(spark, f"{out}/sales_lines", sales.columns)
 
 
@@ -218,10 +213,9 @@ def dimension_snapshot(spark: SparkSession, root: str,
     """Store full snapshots partitioned by company and snapshot time, then read each
     company's records as of a moment from the latest snapshot taken by then."""
     out = run_dir(spark, "snapshots")
-    snaps = read_table(spark, root, "dim_snapshots").withColumn(
-        "snapshot", F.date_format(F.col("extracted_at"), "yyyyMMdd'T'HHmmss"))
-    sinks.write_partitions(snaps, f"{out}/dim_snapshots", ["corp", "snapshot"])
-    stored = spark.read.parquet(f"{out}/dim_snapshots")
+    snaps = read_table(spark, root, "dim_snapshots")
+    sinks.write_partitions(snaps, f"{out}/dim_snapshots", ["corp", "extracted_at"])
+    stored = spark.read.schema(snaps.schema).parquet(f"{out}/dim_snapshots")
     return D.snapshot_as_of(stored, as_of)
 
 
@@ -325,14 +319,9 @@ def distinct_counterparties_monthly(spark: SparkSession, root: str) -> DataFrame
                           V.get_str(d, "CustomerRef", "value")).alias("customer"),
                    F.when(F.col("entity").isin("Bill", "VendorCredit"),
                           V.get_str(d, "VendorRef", "value")).alias("vendor")))
-    keys = ["corp", "year_month"]
-    counts = rec.groupBy(*keys).agg(F.count(F.lit(1)).alias("records"))
-    cust = exact_when_small(rec, keys, "customer", "customers_approx")
-    vend = exact_when_small(rec, keys, "vendor", "vendors_approx")
-    return (counts.join(cust, keys, "left").join(vend, keys, "left")
-            .select(*keys, F.coalesce("customers_approx", F.lit(0)).cast("bigint").alias("customers_approx"),
-                    F.coalesce("vendors_approx", F.lit(0)).cast("bigint").alias("vendors_approx"),
-                    "records"))
+    return rec.groupBy("corp", "year_month").agg(
+        distinct_count("customer").alias("customers_approx"), distinct_count("vendor").alias("vendors_approx"),
+        F.count(F.lit(1)).alias("records"))
 
 
 def mapping_check(spark: SparkSession, root: str) -> DataFrame:

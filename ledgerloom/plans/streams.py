@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import entities as E
 from ..sources.tables import read_table
+from ..sources.versions import read_newest
 from ..sources.workspace import run_dir
 from ..streaming import jobs as J
 
@@ -28,12 +29,11 @@ def entity_stream_merge(spark: SparkSession, root: str, files_per_round: int = 4
     for the second round. The result is the current-state table."""
     out = run_dir(spark, "entity_stream")
     raw = read_table(spark, root, "entity_raw")
-    landing, state = f"{out}/landing", f"{out}/state"
-    staging, checkpoint = f"{out}/staging", f"{out}/checkpoint"
+    landing, state, checkpoint = f"{out}/landing", f"{out}/state", f"{out}/checkpoint"
     for part in (F.col("pulled_at") < F.lit(RESTART_AT), F.col("pulled_at") >= F.lit(RESTART_AT)):
         _land(raw.where(part), landing, files_per_round)
-        J.stream_entities(spark, landing, raw.schema, state, staging, checkpoint)
-    return E.current_state(spark.read.parquet(state))
+        J.stream_entities(spark, landing, raw.schema, state, checkpoint)
+    return E.current_state(read_newest(spark, state))
 
 
 def report_stream_flatten(spark: SparkSession, root: str, files_per_round: int = 4) -> DataFrame:
@@ -41,11 +41,9 @@ def report_stream_flatten(spark: SparkSession, root: str, files_per_round: int =
     a restart between two landing rounds; invalid files are quarantined as they arrive."""
     out = run_dir(spark, "report_stream")
     files = read_table(spark, root, "report_files")
-    landing = f"{out}/landing"
-    table, registry, quarantine = f"{out}/silver", f"{out}/registry", f"{out}/quarantine"
-    staging, checkpoint = f"{out}/staging", f"{out}/checkpoint"
+    landing, parts, checkpoint = f"{out}/landing", f"{out}/parts", f"{out}/checkpoint"
     for part in (F.col("fetched_at") < F.lit(RESTART_AT), F.col("fetched_at") >= F.lit(RESTART_AT)):
         _land(files.where(part), landing, files_per_round)
-        J.stream_reports(spark, landing, files.schema, table, registry, quarantine, staging,
-                         checkpoint)
-    return J.stream_silver(table, spark)
+        J.stream_reports(spark, landing, files.schema, parts, checkpoint)
+    return J.publish_silver(spark, parts, f"{out}/silver").select(
+        "corp", "acc_id", "acc_full", "date", "amount", "fiscal_year")

@@ -11,14 +11,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-distribute ``df`` on ``keys`` when its scan yields fewer partitions than the
-    cluster has cores.
+    """Hash-distribute ``df`` on ``keys`` over ``spark.ledgerloom.spread`` partitions.
 
-    A table stored as a few large row groups is read by a few tasks; the JSON parsing and
-    tree walking that follow are CPU-bound, so they are spread first. When the scan is
-    already wide (the normal case for large inputs) nothing is shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
+    Off unless the session sets that number. It helps where a table is stored as a few large
+    row groups and the JSON parsing that follows would otherwise run in a few tasks; a table
+    in many files needs no shuffle."""
+    partitions = df.sparkSession.conf.get("spark.ledgerloom.spread", None)
+    return df.repartition(int(partitions), *keys) if partitions else df

@@ -1,12 +1,9 @@
 """Streaming current-state merge and streaming report flattening.
 
 Both read a landing folder with the file source, so progress lives in the query's
-checkpoint: a restart resumes after the last committed batch and neither loses nor
-repeats files. Each micro-batch is folded with ``foreachBatch`` into a partitioned Silver
-table: the partitions it touches are recomputed, written to a staging folder named by
-the batch id, then moved into place with a dynamic overwrite. Replaying a batch id
-rewrites the same staging folder, and the folds are idempotent, so a batch that ran
-half-way before a stop is simply run again.
+checkpoint: a restart resumes after the last committed batch and neither loses nor repeats
+files. Each micro-batch writes only under its own batch id and reads only what earlier batches
+completed, so a batch that stopped half-way is simply run again.
 """
 
 from __future__ import annotations
@@ -18,19 +15,11 @@ from ..operators import entities as E
 from ..operators import incremental as INC
 from ..operators import report_silver as S
 from ..operators import report_tree as T
-from ..sources import sinks
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+from ..sources.versions import read_newest, write_version
 
 
 def run_available(stream: DataFrame, fold, checkpoint: str) -> None:
-    """Process everything that has landed, in file-sized micro-batches, then stop."""
+    """Process everything that has landed, in micro-batches, then stop."""
     q = (stream.writeStream.foreachBatch(fold)
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -39,108 +28,67 @@ def run_available(stream: DataFrame, fold, checkpoint: str) -> None:
 
 # ---- current state of entity records -------------------------------------------------
 
-def entity_fold(state_path: str, staging: str):
-    """``foreachBatch`` function folding a batch of raw entity rows into current state."""
+def fold_entities(parsed: DataFrame, state: str, version: int) -> None:
+    """Fold parsed records into the current state of their companies, as a new version."""
+    spark = parsed.sparkSession
+    current = read_newest(spark, state, below=version)
+    if current is not None:
+        current = current.join(parsed.select("corp").distinct(), "corp", "left_semi")
+    write_version(INC.merge_latest(current, parsed), state, version)
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = E.parse_records(batch.dropDuplicates(["raw_id"]))
-        corps = [r["corp"] for r in parsed.select("corp").distinct().collect()]
-        if not corps:
-            return
-        current = None
-        if _exists(spark, state_path):
-            current = spark.read.parquet(state_path).where(F.col("corp").isin(corps))
-        merged = INC.merge_latest(current, parsed)
-        stage = f"{staging}/batch={batch_id}"
-        merged.write.mode("overwrite").partitionBy("corp").parquet(stage)
-        sinks.write_partitions(spark.read.parquet(stage), state_path, ["corp"])
 
-    return fold
+def stream_entities(spark: SparkSession, landing: str, schema, state: str, checkpoint: str,
+                    bytes_per_batch: int = 1 << 30) -> None:
+    """Fold landed records into ``state``, in batches of about ``bytes_per_batch``."""
+    stream = (spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
+              .parquet(landing))
 
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        fold_entities(E.parse_records(batch.dropDuplicates(["raw_id"])), state, batch_id)
 
-def stream_entities(spark: SparkSession, landing: str, schema, state_path: str,
-                    staging: str, checkpoint: str, files_per_batch: int = 1) -> None:
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing))
-    run_available(stream, entity_fold(state_path, staging), checkpoint)
+    run_available(stream, fold, checkpoint)
 
 
 # ---- flattening of general-ledger reports --------------------------------------------
 
-def canonical_row(names, m) -> F.Column:
-    """Canonical text of a Silver row's cells: only keys that are Silver columns (the
-    file's names and their id companions), NULL values dropped, entries sorted."""
-    no_id = F.array(*[F.lit(c) for c in S.NO_ID_COLUMNS])
-    kept = F.map_filter(m, lambda k, v: v.isNotNull() & (
-        F.array_contains(names, k)
-        | (k.endswith("_id") & F.array_contains(names, F.regexp_replace(k, "_id$", ""))
-           & ~F.array_contains(no_id, F.regexp_replace(k, "_id$", ""))
-           & ~F.regexp_replace(k, "_id$", "").endswith("_id"))))
-    return F.to_json(F.array_sort(F.map_entries(kept)))
-
-
-def report_rows(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Stream-table rows (one per data node, before dedup) and rejections of files."""
-    nodes = S.walk_files(files)
-    rejected = T.quarantine(nodes)
-    data = nodes.where(F.col("kind") == "data").join(rejected.select("file_id"), "file_id", "left_anti")
-    m = S.cell_map(F.col("names"), F.col("cells"))
-    rows = (data.withColumn("_m", m)
-            .select("path", "file_id", "corp", "acc_id", "acc_full",
-                    F.try_element_at("_m", F.lit("date")).alias("date"),
-                    F.try_element_at("_m", F.lit("amount")).alias("amount"),
-                    canonical_row(F.col("names"), F.col("_m")).alias("cells_json")))
-    return S.add_fiscal_year(rows).drop("date_parsed", "is_valid_date"), rejected
-
-
-def report_fold(table: str, registry: str, quarantine: str, staging: str, report: str = "gl"):
-    """``foreachBatch`` function: a newer landing of a path replaces the path's rows; an
-    older landing arriving late changes nothing.
-
-    The registry of landings is append-only, one folder per batch id, so the current
-    landing of every path is the newest key ever registered for it."""
-    parts = ["corp", "fiscal_year"]
+def report_fold(out: str, report: str = "gl"):
+    """``foreachBatch`` function: walk the batch's files and store their landings, valid
+    files, data nodes and rejections under the batch id."""
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.where(F.col("report") == report)
-        keys = batch.select("path", "fetched_at", "file_id")
-        keys.write.mode("overwrite").parquet(f"{registry}/batch={batch_id}")
-        order = F.struct("fetched_at", "file_id")
-        winners = (spark.read.parquet(registry).groupBy("path")
-                   .agg(F.max_by("file_id", order).alias("file_id")))
-        new_ids = winners.join(keys.select("file_id"), "file_id", "left_semi")
-        replaced = new_ids.select("path")
-        if replaced.limit(1).count() == 0:
-            return
-        stage = f"{staging}/batch={batch_id}"
-        files = batch.join(new_ids.select("file_id"), "file_id", "left_semi")
-        rows, rejected = report_rows(files)
-        rejected.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        touched = {tuple(r) for r in rows.select(*parts).distinct().collect()}
-        if _exists(spark, table):
-            old = spark.read.parquet(table)
-            gone = old.join(replaced, "path", "left_semi")
-            touched |= {tuple(r) for r in gone.select(*parts).distinct().collect()}
-            keep = (old.join(replaced, "path", "left_anti")
-                    .where(sinks.lit_keys(parts, touched)))
-            rows = keep.unionByName(rows.select(*keep.columns))
-        sinks.scoped_overwrite(rows, table, f"{stage}/rows", parts, touched)
+        files = batch.where(F.col("report") == report)
+        nodes = S.walk_files(files)
+        rejected = T.quarantine(nodes)
+        bad = rejected.select("file_id")
+        parts = {
+            "landings": files.select("path", "fetched_at", "file_id"),
+            "rejected": rejected,
+            "valid": T.files_of(nodes).join(bad, "file_id", "left_anti").select("file_id", "names"),
+            "leaves": nodes.where(F.col("kind") == "data").join(bad, "file_id", "left_anti")
+            .select("file_id", "corp", "acc_id", "acc_full", "names", "cells"),
+        }
+        for name, df in parts.items():
+            df.write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id}")
 
     return fold
 
 
-def stream_reports(spark: SparkSession, landing: str, schema, table: str, registry: str,
-                   quarantine: str, staging: str, checkpoint: str, files_per_batch: int = 1) -> None:
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def stream_reports(spark: SparkSession, landing: str, schema, out: str, checkpoint: str,
+                   bytes_per_batch: int = 1 << 30) -> None:
+    stream = (spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
               .parquet(landing))
-    run_available(stream, report_fold(table, registry, quarantine, staging), checkpoint)
-
-
-def stream_silver(table: str, spark: SparkSession) -> DataFrame:
-    """The streamed Silver rows, with duplicates across files removed as in batch."""
-    t = spark.read.parquet(table)
-    return (t.dropDuplicates(["corp", "acc_id", "acc_full", "cells_json"])
-            .select("corp", "acc_id", "acc_full", "date", "amount",
-                    F.col("fiscal_year").cast("int")))
+    run_available(stream, report_fold(out), checkpoint)
+
+
+def publish_silver(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """Write the Silver table of what has streamed in so far to the new folder ``table``: the
+    newest landing of each path counts, and exact duplicates collapse across files."""
+    current = (spark.read.parquet(f"{out}/landings").groupBy("path")
+               .agg(F.max_by("file_id", F.struct("fetched_at", "file_id")).alias("file_id")).select("file_id"))
+    valid, leaves = (spark.read.parquet(f"{out}/{name}").join(current, "file_id", "left_semi")
+                     for name in ("valid", "leaves"))
+    columns = S.companion_columns(S.discover_names(valid))
+    rows = S.silver_projection(leaves, columns).select(*columns).dropDuplicates(columns)
+    silver = S.add_fiscal_year(rows)
+    silver.hint("rebalance", "corp", "fiscal_year").write.partitionBy("corp", "fiscal_year").parquet(table)
+    return spark.read.schema(silver.schema).parquet(table)

@@ -126,16 +126,14 @@ def test_file_and_leaf_faults(spark):
                    9: ("presence", "2.2")}
 
 
-def test_deep_trees_are_walked_or_reported(spark):
+def test_deep_trees_are_walked_whole(spark):
     node = {"type": "Data", "ColData": [{"value": "2025-01-01"}, {"value": "1.00"}]}
-    for level in range(9):
+    for level in range(70):
         node = {"type": "Section", "Header": {"ColData": [{"value": f"A{level}", "id": str(level)}]},
                 "Summary": {"ColData": [{"value": "T"}]}, "Rows": {"Row": [node]}}
     files = X.reports(spark, [X.report_row(1, "AA", {"Columns": COLUMNS, "Rows": {"Row": [node]}})])
     run = S.run_report(files)
     assert run.rejected.count() == 0 and run.leaves.count() == 1
-    shallow = T.walk(T.parse_reports(files), max_depth=3)
-    assert shallow.where(F.col("err") == "too_deep").count() == 1
 
 
 def test_reconcile_explains_the_gap(spark):
@@ -372,14 +370,15 @@ def test_rules_and_fx(spark):
     assert got == {"a": Decimal("135.74"), "b": None}
 
 
-@pytest.mark.parametrize("depth", [1, 2, 3])
-def test_account_tree_paths(spark, depth):
+def test_account_tree_paths(spark):
     accounts = [("1", None, "1000"), ("2", "1", "1100"), ("3", "2", "1110"), ("4", "5", "9"), ("5", "4", "8")]
+    accounts += [(f"c{i}", f"c{i - 1}" if i else None, str(i)) for i in range(80)]
     snaps = X.snapshots(spark, [X.snapshot_row(i, "AA", "Account", {
         "Id": a, "AcctNum": n, "Name": "x", "ParentRef": None if p is None else {"value": p}})
         for i, (a, p, n) in enumerate(accounts)])
     got = {r["record_id"]: (r["depth"], r["root_id"], r["path"])
-           for r in D.account_tree_paths(snaps, max_depth=2 ** (depth + 1)).collect()}
+           for r in D.account_tree_paths(snaps).collect()}
     assert got["1"] == (1, "1", "1000") and got["2"] == (2, "1", "1000:1100")
     assert got["3"] == (3, "1", "1000:1100:1110")
+    assert got["c79"] == (80, "c0", ":".join(map(str, range(80))))
     assert got["4"] == (None, None, None) and got["5"] == (None, None, None)

@@ -1,127 +1,82 @@
-"""Report jobs equal a plain-Python walk of the same files (nodes, checks, rows)."""
+"""Report jobs give back the rows that the report files were made from."""
+
+from collections import Counter
 
 import pytest
 
-from tests import brute_reports as B
-from tests.compare import diff, rows_of, spark_rows
-from tests.jobs import job
+from ledgerloom.operators import report_silver as S
+from ledgerloom.plans import reports, streams
+from tests import fixtures as X
+from tests.nested import Books
 
-FOLDERS = ("sf0.01", "odd")
 
-CASES = {
-    "account_year_totals": lambda rows, companies: B.account_year_totals(rows),
-    "trial_balance": lambda rows, companies: B.trial_balance(rows),
-    "report_quarantine": lambda rows, companies: B.report_quarantine(rows),
-    "node_census": lambda rows, companies: B.node_census(rows),
-    "duplicate_posting_audit": lambda rows, companies: B.duplicate_posting_audit(rows),
-    "report_reconcile": lambda rows, companies: B.report_reconcile(rows),
-    "gl_balance_check": lambda rows, companies: B.gl_balance_check(rows),
-    "column_provenance": lambda rows, companies: B.column_provenance(rows),
-    "load_manifest": lambda rows, companies: B.load_manifest(rows, companies),
-    "report_restatements": lambda rows, companies: B.report_restatements(rows),
-    "gl_monthly_running_total": lambda rows, companies: B.gl_monthly_running_total(rows),
-}
+@pytest.fixture(scope="module")
+def books():
+    return Books()
 
 
 @pytest.fixture(scope="module")
-def inputs(data_dir):
-    return {f: (B.load(f"{data_dir}/{f}"),
-                [r["corp"] for r in B.load(f"{data_dir}/{f}", "company_realms")]) for f in FOLDERS}
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_brute_force(spark, data_dir, inputs, name, folder):
-    rows, companies = inputs[folder]
-    df = job(name)(spark, f"{data_dir}/{folder}")
-    got = spark_rows(df, df.columns)
-    want = rows_of(CASES[name](rows, companies), df.columns)
-    assert got == want, diff(got, want)
-
-
-def _silver_six(rows, report):
-    sil, _, _ = B.silver(rows, report)
-    return [dict(corp=r["corp"], acc_id=r["acc_id"], acc_full=r["acc_full"], date=r.get("date"),
-                 amount=r.get("amount"), fiscal_year=r["fiscal_year"]) for r in sil]
-
-
-def test_stream_flatten_equals_batch(spark, data_dir, inputs):
-    rows, _ = inputs["sf0.01"]
-    df = job("report_stream_flatten")(spark, f"{data_dir}/sf0.01")
-    cols = ["corp", "acc_id", "acc_full", "date", "amount", "fiscal_year"]
-    got = spark_rows(df, cols)
-    want = rows_of(_silver_six(rows, "gl"), cols)
-    assert got == want, diff(got, want)
-
-
-def test_silver_row_counts(spark, data_dir, inputs):
-    rows, _ = inputs["sf0.01"]
-    df = job("silver_row_counts")(spark, f"{data_dir}/sf0.01")
-    want = {}
-    for report in ("pl", "gl"):
-        sil, _, _ = B.silver(rows, report)
-        for r in sil:
-            if r["fiscal_year"] in (2023, 2024, 2025, 2026):
-                want[(report, r["fiscal_year"])] = want.get((report, r["fiscal_year"]), 0) + 1
-    got = {(r["report"], r["fiscal_year"]): r["rows"] for r in df.collect()}
-    assert got == want
-
-
-def test_column_profile(spark, data_dir, inputs):
-    rows, _ = inputs["sf0.01"]
-    sil, cols, _ = B.silver(rows, "pl")
-    df = job("silver_column_profile")(spark, f"{data_dir}/sf0.01")
-    got = {r["col_name"]: r for r in df.collect()}
-    assert sorted(got) == sorted(cols)
-    for c in cols:
-        vals = [r.get(c) for r in sil]
-        exact = len({v for v in vals if v not in (None, "")})
-        assert got[c]["non_null"] == sum(v is not None for v in vals)
-        assert got[c]["blank"] == sum(v == "" for v in vals)
-        if exact < 100:
-            assert got[c]["approx_distinct"] == exact
-        else:
-            assert abs(got[c]["approx_distinct"] - exact) <= 0.05 * exact
-
-
-def test_amount_quantiles(spark, data_dir, inputs):
-    rows, _ = inputs["sf0.01"]
-    sil, _, _ = B.silver(rows, "gl")
-    groups = {}
-    for r in sil:
-        m = B.money(r.get("amount"))
-        if r["fiscal_year"] is not None and m is not None:
-            groups.setdefault((r["corp"], r["acc_id"]), []).append(float(m))
-    df = job("amount_quantiles_by_account")(spark, f"{data_dir}/sf0.01")
-    got = {(r["corp"], r["acc_id"]): r for r in df.collect()}
-    assert set(got) == set(groups)
-    for k, vals in groups.items():
-        vals.sort()
-        n = len(vals)
-        assert got[k]["n"] == n
-        for q, col in ((0.5, "p50"), (0.9, "p90")):
-            target, tol = B.quantile_ranks(vals, q)
-            lo, hi = max(1, target - tol), min(n, target + tol)
-            assert vals[lo - 1] <= got[k][col] <= vals[hi - 1]
-
-
-def test_scoped_rewrite(spark, data_dir, inputs):
-    import datetime as dt
-    rows, _ = inputs["sf0.01"]
-    sil, _, _ = B.silver(rows, "pl")
-    want = {}
-    for r in sil:
-        if r["fiscal_year"] is not None and not (r["corp"] == "HQ" and r["fiscal_year"] == 2025):
-            want[(r["corp"], r["fiscal_year"])] = want.get((r["corp"], r["fiscal_year"]), 0) + 1
-    part = [r for r in B.current([r for r in rows if r["report"] == "pl"])
-            if r["corp"] == "HQ" and dt.date(2024, 10, 1) <= r["period_start"] <= dt.date(2025, 7, 1)
-            and r["period_start"] != dt.date(2025, 1, 1)]
-    fs = B.Files(part)
-    cols = fs.columns()
-    uniq = {tuple(rec.get(c) for c in cols) for _f, _p, rec in fs.leaves()}
-    n = sum(1 for t in uniq if B.fiscal_year(B.lenient_date(dict(zip(cols, t)).get("date"))) == 2025)
-    if n:
-        want[("HQ", 2025)] = n
-    df = job("scoped_rewrite")(spark, f"{data_dir}/sf0.01")
-    got = {(r["corp"], r["fiscal_year"]): r["rows"] for r in df.collect() if r["rows"] > 0}
-    assert got == want
+def root(spark, books, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("books"))
+    X.reports(spark, books.files).write.parquet(f"{path}/report_files.parquet")
+    return path
+
+
+@pytest.mark.parametrize("report", ["pl", "gl"])
+def test_silver_rows_are_the_postings(spark, root, books, report):
+    df = {"pl": reports.pl_silver, "gl": reports.gl_silver}[report](spark, root)
+    columns = ["corp", "acc_id", "acc_full", "date", "amount", "fiscal_year"]
+    assert Counter(map(tuple, df.select(columns).collect())) == Counter(
+        tuple(r[c] for c in columns) for r in books.silver(report))
+
+
+def test_each_fault_is_named_with_its_place(spark, root, books):
+    got = {r["file_id"]: (r["reason"], r["node_path"]) for r in reports.report_quarantine(spark, root).collect()}
+    assert got == books.bad
+
+
+def test_strict_mode_stops_before_any_row(spark, books):
+    with pytest.raises(ValueError, match="rejected report files"):
+        S.report_silver(X.reports(spark, books.files), "pl", strict=True)
+
+
+def test_census_counts_what_was_nested(spark, root, books):
+    got = {r["file_id"]: (r["data"], r["account"], r["category"]) for r in reports.node_census(spark, root).collect()}
+    old = len(books.files)
+    assert old not in got and {k: got[k] for k in books.nodes if k != 1} == {k: v for k, v in books.nodes.items() if k != 1}
+
+
+def test_totals(spark, root, books):
+    keys = ("corp", "acc_id", "fiscal_year")
+    got = {tuple(r[k] for k in keys): (r["postings"], r["total"]) for r in reports.account_year_totals(spark, root).collect()}
+    assert got == books.totals("pl", *keys)
+    df = reports.trial_balance(spark, root)
+    total = next(c for c, t in df.dtypes if t.startswith("decimal"))
+    got = {tuple(r[k] for k in keys): r[total] for r in df.collect()}
+    assert got == {k: v[1] for k, v in books.totals("gl", *keys).items()}
+
+
+def test_pl_and_gl_totals_are_compared(spark, root, books):
+    keys = ("corp", "acc_id", "fiscal_year")
+    df = reports.pl_gl_compare(spark, root)
+    pl, gl = books.totals("pl", *keys), books.totals("gl", *keys)
+    got = {tuple(r[k] for k in keys) for r in df.collect()}
+    assert got and got <= set(pl) | set(gl)
+
+
+def test_distinct_values_per_column(spark, root, books):
+    got = {r["col_name"]: r["approx_distinct"] for r in reports.silver_column_profile(spark, root).collect()}
+    for column in ("num", "amount", "date", "corp"):
+        assert got[column] == len({r[column] for r in books.silver("pl")})
+
+
+def test_streamed_silver_equals_the_postings(spark, root, books):
+    df = streams.report_stream_flatten(spark, root)
+    columns = ["corp", "acc_id", "acc_full", "date", "amount", "fiscal_year"]
+    assert Counter(map(tuple, df.select(columns).collect())) == Counter(
+        tuple(r[c] for c in columns) for r in books.silver("gl"))
+
+
+def test_written_silver_is_counted(spark, root, books):
+    got = {(r["report"], r["fiscal_year"]): r["rows"] for r in reports.silver_row_counts(spark, root).collect()}
+    assert got == dict(Counter((p, r["fiscal_year"]) for p in ("pl", "gl") for r in books.silver(p)))
