@@ -34,7 +34,7 @@ _GAP = "\t-\r \x85\xa0  -     　"
 _CHUNKS = re.compile(f"[{_GAP}]*[^{_GAP}]+|[{_GAP}]+").findall
 _BORDER = re.compile(f"[^{_GAP}](?=[{_GAP}])").search
 #: Chunks whose ids a task remembers; beyond that it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 _NEVER = 1 << 62
 
 
@@ -69,7 +69,7 @@ class ByteBpe:
         self._sizes = [len(t) for t in tokens]
         self._shorter = lru_cache(None)(self._next_shorter)
         self._outer = lru_cache(None)(self._outer_parts)
-        self._compatible = lru_cache(1 << 20)(self._stay_apart)
+        self._compatible = lru_cache(1 << 18)(self._stay_apart)
         self._known: dict[str, bytes] = {}
 
     def _outer_parts(self, token: int) -> tuple[list, list]:
