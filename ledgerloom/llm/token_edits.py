@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from .byte_bpe import SPLIT, ByteBpe, cut_text, encoder
 
 #: Characters of a leaf, about.
-LEAF = 256
+LEAF = 1024
 
 
 class TokenTree:
