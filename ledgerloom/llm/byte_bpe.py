@@ -30,7 +30,7 @@ from ..sources.tables import read_table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A text can be cut before white space that follows something else: no piece spans such a
 #: place, and neither side changes how the other is split.
-_GAP = "\t-\r \x85\xa0  -     　"
+_GAP = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNKS = re.compile(f"[{_GAP}]*[^{_GAP}]+|[{_GAP}]+").findall
 _BORDER = re.compile(f"[^{_GAP}](?=[{_GAP}])").search
 #: Chunks whose ids a task remembers; beyond that it starts anew.
