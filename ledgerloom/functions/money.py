@@ -39,3 +39,13 @@ def share_of(amount: Column, part: Column, total: Column) -> Column:
     whole = F.call_function("div", 2 * cents * part.cast("decimal(12,0)") + total.cast("decimal(12,0)"),
                             2 * total.cast("decimal(12,0)"))
     return (F.signum(amount).cast("int") * whole.cast("decimal(18,0)") / 100).cast(MONEY)
+
+
+def signed_share(amount: Column, part: Column, total: Column) -> Column:
+    """``amount * part / total`` in cents, half away from zero, for money of any sign."""
+    def cents(c: Column) -> Column:
+        return (F.abs(c) * 100).cast("decimal(18,0)")
+
+    whole = F.call_function("div", 2 * cents(amount) * cents(part) + cents(total), 2 * cents(total))
+    sign = (F.signum(amount) * F.signum(part) * F.signum(total)).cast("int")
+    return (sign * whole.cast("decimal(18,0)") / 100).cast(MONEY)

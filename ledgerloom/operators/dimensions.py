@@ -91,6 +91,18 @@ def content_json(doc) -> F.Column:
     return F.to_json(F.map_filter(m, lambda k, v: k != "MetaData"))
 
 
+def term_dim(dim_snapshots: DataFrame) -> DataFrame:
+    """Current payment terms. Several terms of a company may share an ``Id``, so the key also
+    holds the name; of records equal in both, the one with the larger ``snap_row_id`` counts."""
+    d = F.col("doc")
+    terms = _records(latest_snapshot(dim_snapshots), "Term").select(
+        "corp", prefixed(F.col("corp"), F.col("record_id")).alias("TermID"), V.get_str(d, "Name").alias("name"),
+        V.get(d, "Active", type_="boolean").alias("active"), "snap_row_id")
+    return (terms.groupBy("corp", "TermID", "name").agg(F.max_by("active", "snap_row_id").alias("active"))
+            .select("corp", F.concat("TermID", F.lit("-"), F.coalesce("name", F.lit(""))).alias("TermKey"),
+                    "TermID", "name", "active"))
+
+
 def dimension_history(dim_snapshots: DataFrame, skip: tuple[str, ...] = ("Term",)) -> DataFrame:
     """Validity intervals per record across a company's successive snapshots.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import variant as V
 from ..functions.dates import instant, strict_date
-from ..functions.money import money
+from ..functions.money import MONEY, money, signed_share, sum_money
 from ..functions.text import prefixed
 
 # One-letter transaction type used in line keys.
@@ -209,3 +209,41 @@ def linked_txn_first(bridge: DataFrame) -> DataFrame:
             .agg(F.min_by(F.struct("TransactionID", "TxnType", "AccID", "Corp"), order).alias("r"))
             .select("TxnId", "r.TransactionID", "r.TxnType", "r.AccID", "r.Corp"))
 
+
+def invoice_payments(current: DataFrame) -> DataFrame:
+    """What each current payment applies to each invoice, however often it links to it."""
+    line, link = F.col("line"), F.col("link")
+    lines = (current.where(F.col("entity") == "Payment")
+             .select("corp", F.col("record_id").alias("payment_id"), F.col("txn_date").alias("paid_on"),
+                     F.explode(V.as_array(V.get(F.try_parse_json("payload"), "Line"))).alias("line")))
+    links = lines.select("corp", "payment_id", "paid_on", money(V.get_str(line, "Amount")).alias("amount"),
+                         F.explode(V.as_array(V.get(line, "LinkedTxn"))).alias("link"))
+    return (links.where(V.get_str(link, "TxnType") == "Invoice")
+            .groupBy("corp", "payment_id", "paid_on", V.get_str(link, "TxnId").alias("invoice_id"))
+            .agg(sum_money(F.col("amount")).alias("applied")))
+
+
+def payments_by_account(payments: DataFrame, sales: DataFrame) -> DataFrame:
+    """Spread :func:`invoice_payments` over the accounts of the invoice's sales lines in
+    proportion to their amounts. Shares are rounded to cents; the largest account takes the
+    residue. An invoice without lines, or whose lines sum to 0, gives one row without account."""
+    by_account = (sales.where(F.col("entity") == "Invoice")
+                  .groupBy("corp", F.split_part("TransactionID", F.lit("-"), F.lit(2)).alias("invoice_id"), "AccID")
+                  .agg(sum_money(F.col("Line_Amount")).alias("sold")))
+    # Largest first, then by account with NULL last; an invoice has few accounts.
+    entry = F.struct((-F.col("sold")).alias("order"), F.col("AccID").isNull().alias("none"), "AccID", "sold")
+    invoices = (by_account.groupBy("corp", "invoice_id")
+                .agg(F.array_sort(F.collect_list(entry)).alias("accounts"), sum_money(F.col("sold")).alias("total")))
+    applied = F.col("applied")
+    shares = F.transform("accounts", lambda a: F.struct(
+        a.getField("AccID").alias("AccID"), signed_share(applied, a.getField("sold"), F.col("total")).alias("amount")))
+    rest = applied - F.aggregate("shares", F.lit(0).cast("decimal(28,2)"),
+                                 lambda s, a: (s + a.getField("amount")).cast("decimal(28,2)"))
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("AccID"), applied.alias("amount")))
+    settled = F.transform("shares", lambda a, i: F.struct(
+        a.getField("AccID").alias("AccID"),
+        (a.getField("amount") + F.when(i == 0, F.col("rest")).otherwise(F.lit(0))).cast(MONEY).alias("amount")))
+    return (payments.join(invoices, ["corp", "invoice_id"], "left")
+            .withColumn("shares", F.when(F.col("total") != 0, shares)).withColumn("rest", rest)
+            .select("corp", "payment_id", "invoice_id", "paid_on", F.inline(F.coalesce(settled, whole)))
+            .select("corp", "payment_id", "invoice_id", "AccID", "paid_on", "amount"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import fiscal_year
@@ -85,3 +85,16 @@ def company_fiscal_years(companies: DataFrame, years: list[int], default_cut_off
             .select("corp", F.col("fiscal_year").cast("int"), "cutoff",
                     _fy_start(F.col("fiscal_year"), F.col("cutoff")).alias("start"),
                     F.date_sub(_fy_start(F.col("fiscal_year") + 1, F.col("cutoff")), 1).alias("end")))
+
+
+def joined_ranges(slices: DataFrame, keys: list[str], cut_off: int = 11) -> DataFrame:
+    """Quarters (``period_start``, ``period_end``) that follow each other without a gap, joined
+    into the longest possible ranges per ``keys``, each with its number of ``slices``."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("period_start"))
+    run = F.add_months("period_start", -3 * place)  # equal for quarters in a row
+    return (slices.withColumn("run", run).groupBy(*keys, "run")
+            .agg(F.min("period_start").alias("period_start"), F.max("period_end").alias("period_end"),
+                 F.count(F.lit(1)).alias("slices"))
+            .select(*keys, "period_start", "period_end",
+                    fiscal_year(F.col("period_start"), cut_off).alias("fiscal_year"),
+                    F.lit("custom").alias("period_grain"), "slices"))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import year_month
-from ..functions.money import MONEY, money, money_or_zero, sum_money
-from .report_silver import ReportRun, cell_map
+from ..functions.money import MONEY, money, money_or_zero, round_cents, sum_money
+from .report_silver import ReportRun, cell_arrays, cell_map, column_value
 
 
 def account_year_totals(silver: DataFrame) -> DataFrame:
@@ -122,14 +122,16 @@ def reconcile(run: ReportRun) -> DataFrame:
         F.coalesce(F.col("hval"), first_summary).alias("section_name"),
         money(F.try_element_at(summary_map, F.lit("amount"))).alias("summary_amount"))
     cols = run.columns
-    leaves = run.leaves.select("file_id", "pos", *cols)
+    # A digest stands for a row's content, so that wide rows are not copied per section above them.
+    leaves = run.leaves.select("file_id", "pos", money_or_zero(F.col("amount")).alias("amount"),
+                               F.unhex(F.md5(F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols])))).alias("row"))
     ancestors = leaves.select(
-        "file_id", *cols,
+        "file_id", "row", "amount",
         F.explode(F.transform(F.sequence(F.lit(1), F.size("pos") - 1),
                               lambda k: F.slice(F.col("pos"), 1, k))).alias("anc"))
-    kept = (ancestors.dropDuplicates(["file_id", "anc", *cols])
+    kept = (ancestors.dropDuplicates(["file_id", "anc", "row"])
             .groupBy("file_id", F.col("anc").alias("pos"))
-            .agg(sum_money(money_or_zero(F.col("amount"))).alias("kept")))
+            .agg(sum_money(F.col("amount")).alias("kept")))
     out = sec.join(kept, ["file_id", "pos"], "left")
     kept_amount = F.when(F.col("kind") == "unspecified", F.lit(0).cast(MONEY)).otherwise(
         F.coalesce("kept", F.lit(0).cast(MONEY))).cast(MONEY)
@@ -138,20 +140,24 @@ def reconcile(run: ReportRun) -> DataFrame:
                       (F.col("summary_amount") - kept_amount).cast(MONEY).alias("gap"))
 
 
+def ledger_rows(run: ReportRun) -> DataFrame:
+    """Data nodes of valid files with their first cell (``c0``), amount and balance."""
+    cells = F.col("_a")
+    return (run.nodes.where(F.col("kind") == "data")
+            .join(run.rejected.select("file_id"), "file_id", "left_anti")
+            .withColumn("_a", cell_arrays(F.col("names"), F.col("cells")))
+            .select("file_id", "corp", "period_start", "pos", "acc_id", F.get(F.col("cells"), 0).getField("v").alias("c0"),
+                    money(column_value(cells, "amount")).alias("amt"), money(column_value(cells, "balance")).alias("bal")))
+
+
 def gl_balance_check(run: ReportRun) -> DataFrame:
     """Opening balance plus postings against the last running balance, per account section
     whose own row list starts with a Beginning Balance row."""
     accounts = (_section_rows(run).where(F.col("kind") == "account")
                 .select("file_id", "corp", "pos", "acc_id"))
-    leaves = run.leaves.select(
-        "file_id", "pos",
-        F.slice("pos", 1, F.size("pos") - 1).alias("parent"),
-        F.element_at("pos", -1).alias("idx"),
-        money(F.col("amount")).alias("amt") if "amount" in run.columns else F.lit(None).cast(MONEY).alias("amt"),
-        money(F.col("balance")).alias("bal") if "balance" in run.columns else F.lit(None).cast(MONEY).alias("bal"))
-    first_cell = (run.nodes.where(F.col("kind") == "data")
-                  .select("file_id", "pos", F.get(F.col("cells"), 0).getField("v").alias("c0")))
-    leaves = leaves.join(first_cell, ["file_id", "pos"])
+    leaves = ledger_rows(run).select(
+        "file_id", "c0", "amt", "bal", F.slice("pos", 1, F.size("pos") - 1).alias("parent"),
+        F.element_at("pos", -1).alias("idx"))
     opening = (leaves.where((F.col("idx") == 1) & (F.col("c0") == "Beginning Balance"))
                .select("file_id", F.col("parent").alias("pos"), F.col("bal").alias("opening")))
     others = (leaves.where(F.col("idx") > 1)
@@ -210,3 +216,61 @@ def leaf_counts(nodes: DataFrame, rejected: DataFrame) -> DataFrame:
             .join(rejected.select("file_id"), "file_id", "left_anti")
             .groupBy("file_id").agg(F.count(F.lit(1)).alias("leaf_rows")))
 
+
+
+def monthly_trial_balance(run: ReportRun) -> DataFrame:
+    """Opening balance, net movement and closing balance per company, account and month.
+
+    A quarter opens with the balance its report file states for the account (0.00 without one);
+    each further month opens with the closing of the month before. All months of a quarter are
+    listed once the account has an opening balance or a posting in it."""
+    stated = (ledger_rows(run).where(F.col("c0") == "Beginning Balance")
+              .groupBy("corp", "acc_id", F.trunc("period_start", "quarter").alias("quarter"))
+              .agg(F.min_by(F.struct("bal"), F.struct("file_id", "pos")).getField("bal").alias("opening")))
+    day = F.col("date_parsed")
+    nets = [sum_money(F.when((F.month(day) - 1) % 3 == i, money(F.col("amount")))).alias(f"net{i}") for i in range(3)]
+    moved = (run.silver().where(day.isNotNull())
+             .groupBy("corp", "acc_id", F.trunc(day, "quarter").alias("quarter")).agg(*nets))
+    quarters = (stated.unionByName(moved, allowMissingColumns=True).groupBy("corp", "acc_id", "quarter")
+                .agg(*[sum_money(F.col(c)).alias(c) for c in ("opening", "net0", "net1", "net2")]))
+    opening, months = F.col("opening"), []
+    for i in range(3):
+        closing = (opening + F.col(f"net{i}")).cast(MONEY)
+        months.append(F.struct(year_month(F.add_months("quarter", i)).alias("year_month"), opening.alias("opening"),
+                               F.col(f"net{i}").alias("net"), closing.alias("closing")))
+        opening = closing
+    return quarters.select("corp", "acc_id", F.inline(F.array(*months)))
+
+
+def weekly_movements(gl_silver: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Money in and out per company, account and week (from Monday) over the dated postings of
+    ``accounts`` (``corp``, ``AccID``)."""
+    amount = money_or_zero(F.col("amount"))
+    sums = (gl_silver.where(F.col("date_parsed").isNotNull()).withColumn("AccID", F.concat("corp", "acc_id"))
+            .join(accounts, ["corp", "AccID"], "left_semi")
+            .groupBy("corp", "acc_id", F.trunc("date_parsed", "week").alias("week_start"))
+            .agg(sum_money(F.when(amount > 0, amount)).alias("money_in"),
+                 sum_money(F.when(amount < 0, -amount)).alias("money_out"), F.count(F.lit(1)).alias("postings")))
+    return sums.select("corp", "acc_id", "week_start", "money_in", "money_out",
+                       (F.col("money_in") - F.col("money_out")).cast(MONEY).alias("net"), "postings")
+
+
+def income_statement(pl_silver: DataFrame, accounts: DataFrame, companies: DataFrame, daily_usd: DataFrame) -> DataFrame:
+    """All companies' postings in Canadian dollars per fiscal year, account type and label.
+
+    ``accounts`` has ``corp, AccID, account_type, label``; ``daily_usd`` has a ``rate`` per
+    ``day``. A company without a home currency uses that of its country. Amounts that cannot be
+    converted are counted, not summed."""
+    currency = F.coalesce("home_currency", F.when(F.col("country") == "US", F.lit("USD"))
+                          .when(F.col("country") == "CA", F.lit("CAD")))
+    amount = money(F.col("amount"))
+    cad = F.when(F.col("currency") == "CAD", amount).when(F.col("currency") == "USD", round_cents(amount * F.col("rate")))
+    return (pl_silver.where(F.col("fiscal_year").isNotNull())
+            .select("corp", "fiscal_year", "amount", F.col("date_parsed").alias("day"), F.concat("corp", "acc_id").alias("AccID"))
+            .join(accounts, ["corp", "AccID"], "left")
+            .join(companies.select("corp", currency.alias("currency")), "corp", "left")
+            .join(daily_usd.select("day", "rate"), "day", "left")
+            .groupBy("fiscal_year", "account_type", "label")
+            .agg(sum_money(cad).alias("amount_cad"), F.count(F.lit(1)).alias("postings"),
+                 F.count_if(amount.isNotNull() & cad.isNull()).alias("unconverted"),
+                 F.count_distinct("corp").alias("companies")))

@@ -178,7 +178,7 @@ def csv_export(spark: SparkSession, root: str) -> DataFrame:
         for c in sales.columns])
     sinks.write_csv(text, f"{out}/sales_lines")
     snaps = read_table(spark, root, "dim_snapshots")
-    for name in ("account_dim", "item_dim", "party_dim", "class_location_dim"):
+    for name in ("account_dim", "item_dim", "party_dim", "class_location_dim", "term_dim"):
         for sub in ("dimensions", "exports"):
             sinks.write_csv(getattr(D, name)(snaps), f"{out}/{sub}/{name}")
     return sinks.read_csv(spark, f"{out}/sales_lines", sales.columns)
@@ -208,6 +208,10 @@ def class_location_dim(spark: SparkSession, root: str) -> DataFrame:
                             "class_location_dim")
 
 
+def term_dim(spark: SparkSession, root: str) -> DataFrame:
+    return _write_dimension(spark, D.term_dim(read_table(spark, root, "dim_snapshots")), "term_dim")
+
+
 def dimension_snapshot(spark: SparkSession, root: str,
                        as_of: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=UTC)) -> DataFrame:
     """Store full snapshots partitioned by company and snapshot time, then read each
@@ -283,6 +287,16 @@ def invoice_payment_status(spark: SparkSession, root: str) -> DataFrame:
     return invoice_status(spark, root).drop("txn_date")
 
 
+def payment_account_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer payment spread over the income accounts of the invoices it pays."""
+    return E.payments_by_account(E.invoice_payments(_current(spark, root)), _sales(spark, root))
+
+
+def closed_year_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions whose total was changed after their fiscal year had ended."""
+    return INC.closed_year_changes(E.parse_records(_raw(spark, root)))
+
+
 def receivables_aging(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 3, 31)) -> DataFrame:
     st = invoice_status(spark, root).where(
         (F.col("open") > 0) & F.col("txn_date").isNotNull() & (F.col("txn_date") <= F.lit(as_of)))

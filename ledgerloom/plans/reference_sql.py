@@ -275,6 +275,13 @@ SELECT corp, CASE dimension WHEN 'Class' THEN 'class' ELSE 'location' END AS kin
        CAST(json_extract(payload, '$.Active') AS BOOLEAN) AS active
 FROM latest WHERE dimension IN ('Class', 'Department')"""
 
+TERM_DIM = "WITH " + _LATEST_SNAPSHOT + """
+SELECT corp, TermID || '-' || coalesce(name, '') AS TermKey, TermID, name, active FROM (
+  SELECT corp, corp || json_extract_string(payload, '$.Id') AS TermID, json_extract_string(payload, '$.Name') AS name,
+         CAST(json_extract(payload, '$.Active') AS BOOLEAN) AS active, snap_row_id
+  FROM latest WHERE dimension = 'Term')
+QUALIFY row_number() OVER (PARTITION BY corp, TermID, name ORDER BY snap_row_id DESC) = 1"""
+
 DIMENSION_SNAPSHOT = """
 SELECT s.snap_row_id, s.corp, s.dimension, json_extract_string(s.payload, '$.Id') AS record_id,
        s.extracted_at, s.payload
@@ -397,6 +404,60 @@ SELECT corp, CASE WHEN age <= 30 THEN '0-30' WHEN age <= 60 THEN '31-60'
        count(*) AS invoices, sum(open)::DECIMAL(18,2) AS open_total
 FROM aged GROUP BY ALL"""
 
+PAYMENT_ACCOUNT_BREAKDOWN = "WITH " + _SALES + """,
+pay_lines AS (
+  SELECT corp, record_id, payload, unnest(json_extract(payload, '$.Line[*]')) AS line
+  FROM current WHERE entity = 'Payment'
+),
+pay_links AS (
+  SELECT corp, record_id, payload, line, unnest(json_extract(line, '$.LinkedTxn[*]')) AS link FROM pay_lines
+),
+applied AS (
+  SELECT corp, record_id AS payment_id, json_extract_string(link, '$.TxnId') AS invoice_id,
+         max(""" + _strict_date("json_extract_string(payload, '$.TxnDate')") + """) AS paid_on,
+         CAST(100 * coalesce(sum(try_cast(json_extract_string(line, '$.Amount') AS DECIMAL(18,2))), 0) AS HUGEINT) AS c
+  FROM pay_links WHERE json_extract_string(link, '$.TxnType') = 'Invoice' GROUP BY 1, 2, 3
+),
+sold AS (
+  SELECT corp, TransactionID_partial AS invoice, AccID, CAST(100 * coalesce(sum(Line_Amount), 0) AS HUGEINT) AS s
+  FROM sales WHERE entity = 'Invoice' GROUP BY 1, 2, 3
+),
+usable AS (
+  SELECT *, sum(s) OVER (PARTITION BY corp, invoice) AS t,
+         row_number() OVER (PARTITION BY corp, invoice ORDER BY s DESC, AccID NULLS LAST) AS place
+  FROM sold QUALIFY t <> 0
+),
+shares AS (
+  SELECT a.*, u.AccID, u.place,
+         CASE WHEN u.t IS NULL THEN a.c ELSE sign(a.c) * sign(u.s) * sign(u.t)
+           * ((2 * abs(a.c) * abs(u.s) + abs(u.t)) // (2 * abs(u.t))) END AS share
+  FROM applied a LEFT JOIN usable u ON u.corp = a.corp AND u.invoice = a.corp || a.invoice_id
+)
+SELECT corp, payment_id, invoice_id, AccID, paid_on,
+       CAST((share + CASE WHEN coalesce(place, 1) = 1
+                     THEN c - sum(share) OVER (PARTITION BY corp, payment_id, invoice_id) ELSE 0 END) / 100
+            AS DECIMAL(18,2)) AS amount
+FROM shares"""
+
+CLOSED_YEAR_CHANGES = "WITH " + _PARSED + f""",
+versions AS (
+  SELECT corp, entity, record_id, last_updated, sync_token,
+         try_cast(json_extract_string(payload, '$.TotalAmt') AS DECIMAL(18,2)) AS total,
+         {_strict_date("json_extract_string(payload, '$.TxnDate')")} AS day
+  FROM parsed WHERE record_id IS NOT NULL AND last_updated IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY corp, entity, record_id, last_updated, sync_token
+                             ORDER BY pulled_at DESC, raw_id DESC) = 1
+),
+pairs AS (
+  SELECT *, lag(total) OVER w AS old, lag(day) OVER w AS old_day FROM versions
+  WINDOW w AS (PARTITION BY corp, entity, record_id ORDER BY last_updated, sync_token NULLS FIRST)
+),
+years AS (SELECT *, CAST(year(old_day + INTERVAL 2 MONTH) AS INTEGER) AS fiscal_year FROM pairs WHERE old_day IS NOT NULL)
+SELECT corp, entity, record_id, last_updated AS changed_at, sync_token, fiscal_year, old AS old_total,
+       total AS new_total, CAST(coalesce(total, 0) - coalesce(old, 0) AS DECIMAL(18,2)) AS delta
+FROM years
+WHERE total IS DISTINCT FROM old AND last_updated AT TIME ZONE 'UTC' >= make_date(fiscal_year, 11, 1)"""
+
 _GROUPS = """
 groups AS (
   SELECT contract, member, CASE WHEN count(DISTINCT group_name) = 1 THEN max(group_name) END AS group_name
@@ -601,6 +662,9 @@ REFERENCE_SQL: dict[str, str] = {
     "item_dim": ITEM_DIM,
     "party_dim": PARTY_DIM,
     "class_location_dim": CLASS_LOCATION_DIM,
+    "term_dim": TERM_DIM,
+    "payment_account_breakdown": PAYMENT_ACCOUNT_BREAKDOWN,
+    "closed_year_changes": CLOSED_YEAR_CHANGES,
     "dimension_snapshot": DIMENSION_SNAPSHOT,
     "rule_classify": RULE_CLASSIFY,
     "allocation_shares": ALLOCATION_SHARES,

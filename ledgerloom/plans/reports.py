@@ -7,10 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import contracts as C
+from ..operators import dimensions as D
 from ..operators import report_analytics as A
 from ..operators import report_silver as S
 from ..operators import report_tree as T
-from ..operators.periods import quarter_slices
+from ..operators.periods import joined_ranges, quarter_slices
 from ..sources import sinks
 from ..sources.tables import read_table, spread
 from ..sources.workspace import run_dir
@@ -189,3 +191,30 @@ def scoped_rewrite(spark: SparkSession, root: str, company: str = "HQ", year: in
     return (back.groupBy("corp", F.col("fiscal_year").cast("int").alias("fiscal_year"))
             .agg(F.count(F.lit(1)).alias("rows")))
 
+
+
+def trial_balance_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Opening balance, net movement and closing balance per company, account and month."""
+    return A.monthly_trial_balance(_run(spark, root, "gl"))
+
+
+def weekly_bank_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Money in and out of every bank account per company and week."""
+    accounts = D.account_dim(read_table(spark, root, "dim_snapshots"))
+    return A.weekly_movements(gl_silver(spark, root), accounts.where(F.col("account_type") == "Bank"))
+
+
+def consolidated_income_statement(spark: SparkSession, root: str, rates_through: dt.date = dt.date(2026, 4, 30)) -> DataFrame:
+    """Income statement of all companies together in Canadian dollars."""
+    accounts = C.classify(D.account_dim(read_table(spark, root, "dim_snapshots")), read_table(spark, root, "class_rules"),
+                          "acc_full").select("corp", "AccID", "account_type", "label")
+    usd = read_table(spark, root, "fx_rates").where("base_currency = 'USD' and quote_currency = 'CAD'")
+    return A.income_statement(pl_silver(spark, root), accounts, read_table(spark, root, "company_realms"),
+                              C.daily_rates(usd, rates_through))
+
+
+def backfill_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Date ranges to pull again: missing or rejected quarters, neighbours joined."""
+    needed = load_manifest(spark, root).where(F.col("status").isin("missing", "rejected"))
+    return joined_ranges(needed.select(F.col("corp").alias("company"), F.col("report").alias("dataset"),
+                                       "period_start", "period_end"), ["company", "dataset"])

@@ -1,13 +1,16 @@
 """Report jobs give back the rows that the report files were made from."""
 
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
+from ledgerloom.operators import report_analytics as A
 from ledgerloom.operators import report_silver as S
+from ledgerloom.operators.periods import joined_ranges
 from ledgerloom.plans import reports, streams
 from tests import fixtures as X
-from tests.nested import Books
+from tests.nested import Books, section
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +59,57 @@ def test_totals(spark, root, books):
     assert got == {k: v[1] for k, v in books.totals("gl", *keys).items()}
 
 
+def test_months_carry_their_closing_on(spark, root, books):
+    nets = {}
+    for r in books.silver("gl"):
+        key = (r["corp"], r["acc_id"], r["date"][:7])
+        nets[key] = nets.get(key, 0) + Decimal(r["amount"])
+    rows = {(r["corp"], r["acc_id"], r["year_month"]): r for r in reports.trial_balance_by_month(spark, root).collect()}
+    assert set(nets) <= set(rows)
+    for (corp, acc, month), r in rows.items():
+        assert r["net"] == nets.get((corp, acc, month), 0) and r["closing"] == r["opening"] + r["net"]
+        number = int(month[5:])
+        before = rows.get((corp, acc, f"{month[:5]}{number - 1:02}")) if number % 3 != 1 else None
+        assert r["opening"] == (before["closing"] if before else 0)
+
+
+def test_a_stated_balance_opens_the_quarter(spark):
+    rows = [("Beginning Balance", "", "100.00"), ("2025-11-03", "5.00", "105.00"), ("2025-11-04", "-2.50", "102.50")]
+    leaves = [{"type": "Data", "ColData": [{"value": v} for v in r]} for r in rows]
+    doc = {"Columns": {"Column": [{"ColTitle": t} for t in ("Date", "Amount", "Balance")]},
+           "Rows": {"Row": [section("1000 Bank", leaves, "1")]}}
+    run = S.run_report(X.reports(spark, [X.report_row(1, "HQ", doc, "gl")]))
+    got = sorted(tuple(map(str, r[2:])) for r in A.monthly_trial_balance(run).collect())
+    assert got == [("2025-10", "100.00", "0.00", "100.00"), ("2025-11", "100.00", "2.50", "102.50"),
+                   ("2025-12", "102.50", "0.00", "102.50")]
+    accounts = spark.createDataFrame([("HQ", "HQ1")], "corp string, AccID string")
+    assert [tuple(map(str, r)) for r in A.weekly_movements(run.silver(), accounts).collect()] == [
+        ("HQ", "1", "2025-11-03", "5.00", "2.50", "2.50", "2")]
+
+
+def test_income_statement_converts_at_the_days_rate(spark):
+    rows = [("HQ", "1", "10.00", "2025-11-01"), ("US1", "1", "10.00", "2025-11-01"), ("US1", "1", "10.00", "2025-11-02"),
+            ("US1", "1", "", "2025-11-02"), ("EU1", "2", "1.00", "2025-11-01")]
+    silver = spark.createDataFrame(rows, "corp string, acc_id string, amount string, day string").selectExpr(
+        "corp", "acc_id", "amount", "date(day) date_parsed", "2026 fiscal_year")
+    accounts = spark.createDataFrame([("HQ", "HQ1", "Income", "Sales"), ("US1", "US11", "Income", "Sales")],
+                                     "corp string, AccID string, account_type string, label string")
+    companies = spark.createDataFrame([("HQ", None, "CA"), ("US1", None, "US"), ("EU1", "EUR", "FR")],
+                                      "corp string, home_currency string, country string")
+    daily = spark.sql("select date'2025-11-01' day, cast(1.35555 as decimal(18,6)) rate")
+    got = {tuple(map(str, r)) for r in A.income_statement(silver, accounts, companies, daily).collect()}
+    assert got == {("2026", "Income", "Sales", "23.56", "4", "1", "2"), ("2026", "None", "None", "0.00", "1", "1", "1")}
+
+
+def test_neighbouring_quarters_form_one_range(spark):
+    starts = ["2024-07-01", "2024-10-01", "2025-01-01", "2025-07-01"]
+    slices = spark.createDataFrame([("HQ", s) for s in starts], "company string, s string").selectExpr(
+        "company", "date(s) period_start", "last_day(add_months(date(s), 2)) period_end")
+    got = sorted(tuple(map(str, r)) for r in joined_ranges(slices, ["company"]).collect())
+    assert got == [("HQ", "2024-07-01", "2025-03-31", "2024", "custom", "3"),
+                   ("HQ", "2025-07-01", "2025-09-30", "2025", "custom", "1")]
+
+
 def test_pl_and_gl_totals_are_compared(spark, root, books):
     keys = ("corp", "acc_id", "fiscal_year")
     df = reports.pl_gl_compare(spark, root)
