@@ -44,36 +44,6 @@ def label(class_col: Column, labels: tuple[str, ...] = OPERATION_LABELS) -> Colu
     return out
 
 
-def split_rows(eligible: DataFrame, shares: DataFrame) -> DataFrame:
-    """Split rows of eligible transactions: ``amount * perc`` rounded half away from zero,
-    with the rounding residue on the largest share (ties by smallest mode name).
-
-    The shares of each location and month are gathered into one short array, largest
-    share first, and joined to the transactions on ``(location, year_month_key)``. Each
-    transaction is then split on its own row with array functions, so there is no
-    window or grouping over transactions and no shuffle by transaction id.
-    """
-    ordered = (shares.groupBy("location", "year_month_key")
-               .agg(F.sort_array(F.collect_list(F.struct(
-                   (-F.col("head")).alias("neg_head"), "operation_mode", "head", "total")))
-                   .alias("_shares")))
-    j = eligible.join(ordered, ["location", "year_month_key"])
-    parts = F.transform("_shares", lambda s, i: F.struct(
-        s["operation_mode"].alias("mode"), i.alias("i"),
-        share_of(F.col("Line_Amount"), s["head"], s["total"]).alias("amt")))
-    total = F.aggregate(F.col("_parts"), F.lit(0).cast(_SUM),
-                        lambda acc, p: (acc + p["amt"]).cast(_SUM))
-    return (j.withColumn("_parts", parts)
-            .withColumn("_residue", F.col("Line_Amount") - total)
-            .select("corp", "TransactionID", "location", "year_month_key", "_residue",
-                    F.explode("_parts").alias("p"))
-            .select("corp", "TransactionID", F.lit("synthetic_split").alias("record_type"),
-                    F.col("p.mode").alias("operation"), "location", "year_month_key",
-                    F.when(F.col("p.i") == 0, F.col("p.amt") + F.col("_residue"))
-                    .otherwise(F.col("p.amt")).cast(MONEY).alias("amount"),
-                    F.concat(F.col("year_month_key"), F.lit("_cattle_inventory")).alias("source")))
-
-
 # Wide enough for the sum of a transaction's split amounts.
 _SUM = "decimal(28,2)"
 
@@ -81,23 +51,40 @@ _SUM = "decimal(28,2)"
 def allocate(transactions: DataFrame, shares: DataFrame) -> DataFrame:
     """Originals plus split and offset rows, with lineage columns.
 
-    ``transactions`` needs ``corp, TransactionID, Class, location, TxnDate,
-    Line_Amount``."""
-    tx = (transactions
-          .withColumn("label", label(F.col("Class")))
-          .withColumn("year_month_key", year_month(F.col("TxnDate"))))
-    originals = tx.select("corp", "TransactionID", F.lit("original").alias("record_type"),
-                          F.col("label").alias("operation"), "location", "year_month_key",
-                          F.col("Line_Amount").cast(MONEY).alias("amount"),
-                          F.lit(None).cast("string").alias("source"))
-    months = shares.select("location", "year_month_key").distinct()
-    eligible = (tx.where(F.col("label").isNull() & F.col("TxnDate").isNotNull())
-                .join(months, ["location", "year_month_key"], "left_semi"))
-    offsets = eligible.select("corp", "TransactionID", F.lit("synthetic_offset").alias("record_type"),
-                              F.lit(None).cast("string").alias("operation"), "location",
-                              "year_month_key", (-F.col("Line_Amount")).cast(MONEY).alias("amount"),
-                              F.concat(F.col("year_month_key"), F.lit("_cattle_inventory")).alias("source"))
-    return originals.unionByName(split_rows(eligible, shares)).unionByName(offsets)
+    ``transactions`` needs ``corp, TransactionID, Class, location, TxnDate, Line_Amount``.
+    Lines without a label are split where their location and month have shares: ``amount *
+    share`` rounded half away from zero, with the residue on the largest share (ties by
+    smallest mode name).
+
+    The shares of a location and month are one short array, largest first, joined to the
+    transactions. Each transaction then makes all its rows itself, so transactions are read
+    once and never grouped or shuffled by their id."""
+    ordered = (shares.groupBy("location", "year_month_key")
+               .agg(F.sort_array(F.collect_list(F.struct(
+                   (-F.col("head")).alias("neg_head"), "operation_mode", "head", "total")))
+                   .alias("_shares")))
+    amount, none = F.col("Line_Amount").cast(MONEY), F.lit(None).cast("string")
+    source = F.concat("year_month_key", F.lit("_cattle_inventory"))
+
+    def row(kind: str, operation: Column, value: Column, origin: Column) -> Column:
+        return F.struct(F.lit(kind).alias("record_type"), operation.alias("operation"),
+                        value.cast(MONEY).alias("amount"), origin.alias("source"))
+
+    parts = F.transform("_shares", lambda s: share_of(amount, s["head"], s["total"]))
+    total = F.aggregate("_parts", F.lit(0).cast(_SUM), lambda acc, p: (acc + p).cast(_SUM))
+    splits = F.transform("_shares", lambda s, i: row(
+        "synthetic_split", s["operation_mode"],
+        F.get("_parts", i) + F.when(i == 0, amount - total).otherwise(F.lit(0)), source))
+    original = F.array(row("original", F.col("label"), amount, none))
+    made = F.concat(original, splits, F.array(row("synthetic_offset", none, -amount, source)))
+    return (transactions
+            .withColumn("label", label(F.col("Class")))
+            .withColumn("year_month_key", year_month(F.col("TxnDate")))
+            .join(ordered, ["location", "year_month_key"], "left")
+            .withColumn("_parts", parts)
+            .select("corp", "TransactionID", "location", "year_month_key",
+                    F.inline(F.when(F.col("label").isNull() & F.col("_shares").isNotNull(), made).otherwise(original)))
+            .select("corp", "TransactionID", "record_type", "operation", "location", "year_month_key", "amount", "source"))
 
 
 def coverage(transactions: DataFrame, shares: DataFrame, herd_locations: DataFrame) -> DataFrame:

@@ -1,108 +1,53 @@
 """Predicting a transaction's cattle operation from labelled transactions.
 
-A multinomial Naive Bayes model over simple line features (company, location and,
-optionally, account, counterparty and memo words), trained and applied with DataFrame
-aggregates and joins: one row per feature holds its count in every class, so training is
-one aggregate and prediction one join plus a sum per line. It is an alternative to
-herd-share allocation for lines whose class names no operation.
+A regularised logistic regression over a line's company, location, account, counterparty and
+memo words. Its penalty leaves out the many names and words that say nothing about the
+operation, so they cannot drown the few that do. Features are hashed into a vector of fixed width, so
+neither training nor prediction joins on feature values. It is an alternative to herd-share
+allocation for lines whose class names no operation.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .allocation import OPERATION_LABELS
-from ..sources.workspace import materialise
-
-
-# Chosen by held-out accuracy on the landed data: account, counterparty and memo words
-# add noise there, so they are available but not used by default.
-DEFAULT_FEATURES = ("corp", "location")
-ALL_FEATURES = ("corp", "location", "corp_location", "account", "party", "words")
-
-
-def features(lines: DataFrame, kinds: tuple[str, ...] = DEFAULT_FEATURES) -> DataFrame:
-    """``(corp, TransactionID, feature)`` rows, each feature once per line: company,
-    location, company and location together, account, counterparty and memo words
-    (lower case, letters only), as selected by ``kinds``."""
-    words = F.filter(F.split(F.lower(F.coalesce("memo", F.lit(""))), "[^\\p{L}]+"),
-                     lambda w: F.length(w) > 1)
-    single = {"corp": F.concat(F.lit("corp:"), F.col("corp")),
-              "location": F.concat(F.lit("loc:"), F.col("location")),
-              "corp_location": F.concat(F.lit("cl:"), F.col("corp"), F.lit("|"), F.col("location")),
-              "account": F.concat(F.lit("acc:"), F.col("AccID")),
-              "party": F.concat(F.lit("party:"), F.col("party"))}
-    tagged = F.array(*[single[k] for k in kinds if k in single])
-    if "words" in kinds:
-        tagged = F.concat(tagged, F.transform(words, lambda w: F.concat(F.lit("w:"), w)))
-    return (lines.select("corp", "TransactionID",
-                         F.explode(F.array_distinct(F.filter(tagged, lambda f: f.isNotNull())))
-                         .alias("feature")))
-
-
-def _class_col(label: str) -> str:
-    return "n_" + "".join(ch if ch.isalnum() else "_" for ch in label.lower())
-
-
-_LINE = "__line__"
-
-
-def train(labelled: DataFrame, labels: tuple[str, ...] = OPERATION_LABELS,
-          alpha: float = 1.0, kinds: tuple[str, ...] = DEFAULT_FEATURES
-          ) -> tuple[DataFrame, dict[str, float]]:
-    """Per-feature log-likelihoods and per-class log-priors.
-
-    ``labelled`` has ``corp, TransactionID, label`` plus the feature inputs. Returns
-    ``(feature_table, priors)``: one row per feature with a log-likelihood column per
-    class, and the log-prior of each class. Smoothing is additive with ``alpha``.
-
-    The lines are read once: one aggregate counts every feature per class, with a marker
-    feature on every line that counts the lines themselves. The counts are written to the
-    shared folder, and the class totals (one aggregated row) are read from them."""
-    marked = features(labelled, kinds).join(labelled.select("corp", "TransactionID", "label"),
-                                            ["corp", "TransactionID"])
-    lines = labelled.select("label", F.lit(_LINE).alias("feature"))
-    counts = marked.select("label", "feature").unionByName(lines).groupBy("feature").agg(*[
-        F.count_if(F.col("label") == l).alias(_class_col(l)) for l in labels])
-    counts = materialise(counts, "label_counts")
-    stats = counts.agg(
-        F.count_if(F.col("feature") != _LINE).alias("vocab"),
-        *[F.sum(F.when(F.col("feature") != _LINE, F.col(_class_col(l)))).alias("f_" + _class_col(l))
-          for l in labels],
-        *[F.sum(F.when(F.col("feature") == _LINE, F.col(_class_col(l)))).alias("d_" + _class_col(l))
-          for l in labels]).first()
-    vocab = stats["vocab"] or 0
-    table = counts.where(F.col("feature") != _LINE).select("feature", *[
-        F.log((F.col(_class_col(l)) + alpha) / F.lit((stats["f_" + _class_col(l)] or 0) + alpha * vocab))
-        .alias("lp_" + _class_col(l)) for l in labels])
-    n = sum((stats["d_" + _class_col(l)] or 0) for l in labels)
-    priors = {l: math.log(((stats["d_" + _class_col(l)] or 0) + alpha) / (n + alpha * len(labels)))
-              for l in labels}
-    return table, priors
-
-
-def predict(table: DataFrame, priors: dict[str, float], lines: DataFrame,
-            labels: tuple[str, ...] = OPERATION_LABELS,
-            kinds: tuple[str, ...] = DEFAULT_FEATURES) -> DataFrame:
-    """Most likely operation per line with its posterior probability. Features unseen in
-    training are ignored; a line with none falls back to the priors."""
-    lp = [F.sum(F.coalesce("lp_" + _class_col(l), F.lit(0.0))).alias("s_" + _class_col(l))
-          for l in labels]
-    scores = (features(lines, kinds).join(table, "feature", "left")
-              .groupBy("corp", "TransactionID").agg(*lp))
-    scores = lines.select("corp", "TransactionID").join(scores, ["corp", "TransactionID"], "left")
-    logits = [F.coalesce("s_" + _class_col(l), F.lit(0.0)) + F.lit(priors[l]) for l in labels]
-    best = F.greatest(*logits)
-    denom = sum((F.exp(x - best) for x in logits), F.lit(0.0))
-    return scores.select("corp", "TransactionID", _argmax(labels, logits, best).alias("predicted"),
-                         (F.lit(1.0) / denom).alias("probability"))
-
 
-def _argmax(labels: tuple[str, ...], logits: list[Column], best: Column) -> Column:
-    out = None
-    for l, x in zip(labels, logits):
-        out = F.when(x == best, F.lit(l)) if out is None else out.when(x == best, F.lit(l))
-    return out
+#: Width of the hashed feature vector, and with it the size of the model.
+WIDTH = 1 << 16
+
+
+def with_features(lines: DataFrame) -> DataFrame:
+    """Adds ``features``, the line's named inputs as tagged texts, each once. NULL inputs give
+    none. Memo words are lower case and have two letters or more."""
+    words = F.filter(F.split(F.lower(F.coalesce("memo", F.lit(""))), "[^\\p{L}]+"), lambda w: F.length(w) > 1)
+    named = F.array(F.concat(F.lit("corp:"), "corp"), F.concat(F.lit("location:"), "location"),
+                    F.concat(F.lit("corp+location:"), "corp", F.lit("|"), "location"),
+                    F.concat(F.lit("account:"), "AccID"), F.concat(F.lit("party:"), "party"))
+    tagged = F.concat(named, F.transform(words, lambda w: F.concat(F.lit("word:"), w)))
+    return lines.withColumn("features", F.array_distinct(F.filter(tagged, lambda f: f.isNotNull())))
+
+
+def train(labelled: DataFrame, labels: tuple[str, ...] = OPERATION_LABELS, penalty: float = 0.02) -> PipelineModel:
+    """Learn from lines with a ``label``, of which there must be some. ``penalty`` is the weight
+    of the absolute coefficients; its default did best in cross-validation, where a penalty on
+    their squares stayed near the majority class."""
+    index = F.array_position(F.array(*[F.lit(l) for l in labels]), F.col("label")) - 1
+    hashed = HashingTF(inputCol="features", outputCol="vector", numFeatures=WIDTH, binary=True)
+    model = LogisticRegression(featuresCol="vector", labelCol="target", regParam=penalty, elasticNetParam=1.0)
+    return Pipeline(stages=[hashed, model]).fit(
+        with_features(labelled).select("features", index.cast("double").alias("target")))
+
+
+def predict(model: PipelineModel, lines: DataFrame, labels: tuple[str, ...] = OPERATION_LABELS) -> DataFrame:
+    """``lines`` with the most likely operation (``predicted``) and its ``probability``. A line
+    without known features gets what is most common."""
+    scored = model.transform(with_features(lines)).withColumn("chance", vector_to_array("probability"))
+    return scored.select(
+        *lines.columns, F.get(F.array(*[F.lit(l) for l in labels]), F.col("prediction").cast("int")).alias("predicted"),
+        F.array_max("chance").alias("probability"))

@@ -21,7 +21,7 @@ from ..operators.report_analytics import distinct_count
 from ..sources import sinks
 from ..sources.tables import read_table, spread
 from ..sources.versions import read_newest
-from ..sources.workspace import run_dir
+from ..sources.workspace import materialise, run_dir
 from ..streaming.jobs import fold_entities
 
 UTC = dt.timezone.utc
@@ -470,13 +470,11 @@ def model_lines(spark: SparkSession, root: str) -> DataFrame:
 def operation_label_model(spark: SparkSession, root: str) -> DataFrame:
     """Predicted operation for every unlabelled line at a cattle location, learned from
     the labelled lines (account, counterparty, location and memo words)."""
-    lines = model_lines(spark, root)
-    table, priors = LM.train(lines.where(F.col("label").isNotNull()))
-    unlabelled = lines.where(F.col("label").isNull())
-    pred = LM.predict(table, priors, unlabelled)
-    return (unlabelled.select("corp", "TransactionID", "location",
-                              year_month(F.col("TxnDate")).alias("year_month_key"))
-            .join(pred, ["corp", "TransactionID"]))
+    lines = materialise(model_lines(spark, root), "model_lines")  # training reads them many times
+    model = LM.train(lines.where(F.col("label").isNotNull()))
+    return LM.predict(model, lines.where(F.col("label").isNull())).select(
+        "corp", "TransactionID", "location", year_month(F.col("TxnDate")).alias("year_month_key"),
+        "predicted", "probability")
 
 
 def herd_gap_months(spark: SparkSession, root: str) -> DataFrame:

@@ -80,7 +80,7 @@ def test_allocation_split_has_no_window(spark):
         "Line_Amount decimal(18,2)")
     eligible = tx.withColumn("year_month_key", F.date_format("TxnDate", "yyyy-MM"))
     shares = AL.herd_shares(herd)
-    p = plan(AL.split_rows(eligible, shares))
+    p = plan(AL.allocate(eligible, shares))
     # herd_shares has one window over the small share table; the split itself adds none
     assert p.count("Window (") == plan(shares).count("Window (")
 
