@@ -26,6 +26,8 @@ from .word_shingles import ShingleHasher, mix, text_chunks
 BANDS, ROWS = 40, 5
 #: Hashes compared between two looks at the posterior.
 BATCH = 40
+#: Bits of a shingle set's bitmap, in words of 64.
+BITS = 4096
 _KEY = ["n_shingles", "set_a", "set_b"]
 _SALTS = (0x5851F42D, 0x14057B7E)
 
@@ -94,7 +96,8 @@ def _likely(threshold: float, miss: float):
 
 
 def _sets(size: int):
-    """Arrow function: id and text to the document's shingle set and its first key."""
+    """Arrow function: id and text to the document's shingle set, its first key, a bitmap with
+    a bit for each hashed shingle, and the number of shingles that met a bit already set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher(size)
@@ -102,13 +105,19 @@ def _sets(size: int):
             for first, end, data, offsets in text_chunks(batch.column(1)):
                 hashes, at = hasher.shingles(data, offsets)
                 sets = [np.unique(hashes[a:b]) for a, b in zip(at[:-1], at[1:])]
-                ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+                n = np.array([len(s) for s in sets])
+                ends, members = np.concatenate([[0], np.cumsum(n)]), np.concatenate(sets)
                 keys = np.array([mix(s, _SALTS[0]).sum(dtype=np.uint64) for s in sets], np.uint64)
+                marks = np.zeros((len(sets), BITS), bool)
+                marks[np.repeat(np.arange(len(sets)), n), members % np.uint64(BITS)] = True
+                words = np.packbits(marks, axis=1).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, end - first), pa.array(keys.view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                              pa.array(np.concatenate(sets).view(np.int64)))],
-                    ["doc_id", "set_a", "members"])
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(members.view(np.int64))),
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * (BITS // 64), pa.int32()),
+                                              pa.array(words.ravel())),
+                     pa.array(n - marks.sum(axis=1), pa.int64())],
+                    ["doc_id", "set_a", "members", "bits", "hidden"])
     return run
 
 
@@ -122,9 +131,8 @@ class _Verifier:
         """Shingle sets of the documents ``ids``, written once."""
         wanted = self.sketches.join(ids, "doc_id", "left_semi").select("doc_id", "set_a")
         found = self.docs.join(ids, "doc_id", "left_semi").mapInArrow(
-            _sets(self.size), "doc_id bigint, set_a bigint, members array<bigint>")
-        return materialise(found.join(wanted, ["doc_id", "set_a"], "left_semi").select("doc_id", "members"),
-                           "shingle-sets")
+            _sets(self.size), "doc_id bigint, set_a bigint, members array<bigint>, bits array<bigint>, hidden bigint")
+        return materialise(found.join(wanted, ["doc_id", "set_a"], "left_semi").drop("set_a"), "shingle-sets")
 
     def links(self, pairs: DataFrame, sets: DataFrame | None = None) -> DataFrame:
         sign = self.sketches.select("doc_id", "signature", "n_shingles")
@@ -134,6 +142,7 @@ class _Verifier:
             _likely(self.percent / 100, self.miss), "a bigint, b bigint"), "likely-pairs")
         if sets is None:
             sets = self.sets(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+        sets = sets.select("doc_id", "members")
         shared = F.size(F.array_intersect("set_a", "set_b"))
         union = F.size("set_a") + F.size("set_b") - shared
         return materialise(
@@ -150,9 +159,11 @@ def _centre_pairs(buckets: DataFrame) -> DataFrame:
 def _open_pairs(buckets: DataFrame, near: DataFrame, verifier: _Verifier) -> tuple[DataFrame, DataFrame]:
     """The pairs of a bucket that may still join two groups, and the sets of their documents.
 
-    A shingle that no other document here has counts for no pair. Two documents with ``c``
-    common shingles at most share ``min(c)`` of them, which bounds their similarity; the
-    many edited copies of one text, each too far from the others, fall out by this bound.
+    Two bounds on what a pair shares drop the many edited copies of one text that are too far
+    from each other, and never a pair that reaches the threshold. A shingle that no other
+    document here has counts for no pair, so documents with ``c`` other ones share ``min(c)``
+    at most. And shared shingles set the same bits, so they are no more than the bits that both
+    bitmaps have and the shingles hidden behind others in either.
     """
     groups = connected_components(near, "a", "b").withColumnRenamed("node", "doc_id")
     apart = materialise(buckets.join(groups, "doc_id", "left").select(
@@ -163,12 +174,14 @@ def _open_pairs(buckets: DataFrame, near: DataFrame, verifier: _Verifier) -> tup
     lone = (sets.select("doc_id", F.explode("members").alias("shingle")).groupBy("shingle")
             .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id = last")
             .groupBy("doc_id").agg(F.count(F.lit(1)).alias("lone")))
-    counted = (sets.select("doc_id", F.size("members").cast("bigint").alias("n")).distinct()
-               .join(lone, "doc_id", "left").select("doc_id", "n", (F.col("n") - F.coalesce("lone", F.lit(0))).alias("c"))
+    counted = (sets.select("doc_id", F.size("members").cast("bigint").alias("n"), "bits", "hidden")
+               .dropDuplicates(["doc_id"]).join(lone, "doc_id", "left")
+               .select("doc_id", "n", (F.col("n") - F.coalesce("lone", F.lit(0))).alias("c"), "bits", "hidden")
                .where(100 * F.col("c") >= verifier.percent * F.col("n")))
-    left = materialise(left.join(counted, "doc_id").select("bucket", "doc_id", "part", "n", "c"), "open-buckets")
-    names = ("doc", "part", "n", "c")
-    shared = F.least("c_a", "c_b")
+    left = materialise(left.join(counted, "doc_id").select("bucket", "doc_id", "part", "n", "c", "bits", "hidden"), "open-buckets")
+    names = ("doc", "part", "n", "c", "bits", "hidden")
+    same_bits = sum((F.bit_count(F.col("bits_a")[i].bitwiseAND(F.col("bits_b")[i])) for i in range(BITS // 64)), F.lit(0))
+    shared = F.least("c_a", "c_b", same_bits + F.least("hidden_a", "hidden_b"))
     pairs = (left.toDF("bucket", *(f"{x}_a" for x in names)).join(left.toDF("bucket", *(f"{x}_b" for x in names)), "bucket")
              .where((F.col("doc_a") < F.col("doc_b")) & (F.col("part_a") != F.col("part_b"))
                     & (100 * shared >= verifier.percent * (F.col("n_a") + F.col("n_b") - shared))))
