@@ -32,9 +32,22 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    surplus = materialise(near_duplicates(docs).where("not kept").select("doc_id"), "surplus")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates, that with the smallest id.
+
+    A document is an id with its text, known by a 64-bit hash of both: rows that repeat it
+    become one, and different texts under one id, or without an id, are compared like others.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    names = materialise(keyed.select("_key", "doc_id"), "document-keys")
+    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_key"))
+    kept = names.join(groups, "_key").groupBy("component_id").agg(first.alias("first")).select("first._key")
+    surplus = materialise(names.select("_key").join(kept, "_key", "left_anti").distinct(), "surplus")
+    left = keyed.join(surplus, "_key", "left_anti")
+    if names.groupBy("_key").count().where("count > 1").count():
+        left = left.dropDuplicates(["_key", "doc_id", "text"])
+    return left.select(docs.columns)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
