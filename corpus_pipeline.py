@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.benchmark_leaks import benchmark_leaks
+from ledgerloom.llm.benchmark_leaks import without_leaks
 from ledgerloom.llm.byte_bpe import encode_texts, read_ranks, vocabulary_file
 from ledgerloom.llm.near_duplicates import near_duplicates
 from ledgerloom.llm.quality_rules import clean_lines
@@ -52,16 +52,14 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
-    leaks = benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    leaking = materialise(leaks.select("doc_id").distinct(), "leaking")
-    return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)
+    return without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask live-looking credentials; documents stay."""
     source = "source" if "source" in docs.columns else "doc_id"
     found = find_secrets(docs, repository="doc_id", owner=source)
-    live = materialise(found.where("size(live) > 0").select("doc_id", "live"), "live-secrets")
+    live = materialise(found.where("size(live) > 0").select("text_sha256", "live"), "live-secrets")
     return _like(mask_secrets(docs, live), docs)
 
 

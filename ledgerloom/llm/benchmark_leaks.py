@@ -266,6 +266,17 @@ def _report(shared):
     return run
 
 
+def _clean(shared, column: int):
+    """Arrow function: the rows whose text in ``column`` has no leak of the shared benchmark."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in shared.value.search(batches, column):
+            keep = np.ones(len(batch), bool)
+            keep[[row for row, _ in found]] = False
+            yield batch.filter(pa.array(keep))
+    return run
+
+
 def _blocks(benchmark: DataFrame, lengths: tuple[int, ...], words: int, percent: int) -> Iterator[Benchmark]:
     """The benchmark in blocks of bounded size."""
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("text is not null")
@@ -303,6 +314,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, lengths: tuple[int, .
         F.sum("n_windows").alias("n_windows"), F.min("edits").alias("edits"), F.max("end_byte").alias("end_byte"))
 
 
+def without_leaks(docs: DataFrame, benchmark: DataFrame, lengths: tuple[int, ...] = (80, 100), words: int = 13,
+                  percent: int = 8) -> DataFrame:
+    """The rows of ``docs`` that hold no passage as in :func:`benchmark_leaks`. Each row is
+    judged by its own text, so ids may repeat or be missing."""
+    for block in _blocks(benchmark, lengths, words, percent):
+        docs = docs.mapInArrow(_clean(docs.sparkSession.sparkContext.broadcast(block), docs.columns.index("text")), docs.schema)
+    return docs
+
+
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Leaks of the ``benchmark`` table in the whole ``documents`` table."""
     return benchmark_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

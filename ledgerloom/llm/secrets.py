@@ -133,16 +133,17 @@ def find_secrets(docs: DataFrame, repository: str, owner: str, most_owners: int
 def mask_secrets(docs: DataFrame, found: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``docs`` with each live span of :func:`find_secrets` replaced by ``mask``; copied
     examples stay. Texts without live spans, null texts and other columns stay as they are.
-    Overlapping spans become one mask."""
-    spans = found.where("size(live) > 0").select("doc_id", F.col("live").alias("_live")).dropDuplicates(["doc_id"])
+    Overlapping spans become one mask. Spans belong to a text, whatever its row's id."""
+    spans = (found.where("size(live) > 0").select(F.col("text_sha256").alias("_text"), F.col("live").alias("_live"))
+             .dropDuplicates(["_text"]))
     # Each span adds the text between the mask before it and its own start.
     masked = F.expr("""aggregate(_live, struct('' as done, 0L as at),
         (a, s) -> if(s.end <= a.at, a, struct(
             concat(a.done, substring(text, cast(a.at + 1 as int), cast(greatest(s.start - a.at, 0L) as int)),
                    if(s.start < a.at, '', :mask)) as done, s.end as at)),
         a -> concat(a.done, substring(text, cast(a.at + 1 as int))))""".replace(":mask", "'" + mask.replace("'", "\\'") + "'"))
-    return (docs.join(spans, "doc_id", "left")
-            .withColumn("text", F.when(F.col("_live").isNull(), F.col("text")).otherwise(masked)).drop("_live"))
+    return (docs.withColumn("_text", F.sha2("text", 256)).join(spans, "_text", "left")
+            .withColumn("text", F.when(F.col("_live").isNull(), F.col("text")).otherwise(masked)).drop("_live", "_text"))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
