@@ -34,18 +34,23 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, that with the smallest id.
 
-    A document is an id with its text, known by a 64-bit hash of both: rows that repeat it
-    become one, and different texts under one id, or without an id, are compared like others.
+    A document is an id with its text: rows that repeat it become one. Different texts under
+    one id, and rows without an id, are compared under a 61-bit hash of both instead. These
+    hashes lie above usual ids, those without an id last: near copies are found fastest from an
+    original that comes first.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    names = materialise(keyed.select("_key", "doc_id"), "document-keys")
-    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("_key"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_key"))
-    kept = names.join(groups, "_key").groupBy("component_id").agg(first.alias("first")).select("first._key")
-    surplus = materialise(names.select("_key").join(kept, "_key", "left_anti").distinct(), "surplus")
+    names = materialise(docs.select("doc_id", F.xxhash64("text").alias("text")), "document-names")
+    mixed = materialise(names.where("doc_id is not null").groupBy("doc_id").agg(F.min("text").alias("lo"), F.max("text").alias("hi"))
+                        .where("lo != hi").select("doc_id", F.lit(True).alias("_mixed")), "mixed-ids")
+    keyed = docs.join(mixed, "doc_id", "left") if mixed.count() else docs.withColumn("_mixed", F.lit(None))
+    above = F.when(F.col("doc_id").isNull(), F.lit(1 << 62)).otherwise(F.lit(1 << 61))
+    key = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 61) - 1)).bitwiseOR(above)
+    keyed = keyed.withColumn("_key", F.when(F.col("doc_id").isNull() | F.col("_mixed").isNotNull(), key)
+                             .otherwise(F.col("doc_id").cast("bigint")))
+    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    surplus = materialise(groups.where("not kept").select(F.col("doc_id").alias("_key")), "surplus")
     left = keyed.join(surplus, "_key", "left_anti")
-    if names.groupBy("_key").count().where("count > 1").count():
+    if names.groupBy("doc_id", "text").count().where("count > 1").count():
         left = left.dropDuplicates(["_key", "doc_id", "text"])
     return left.select(docs.columns)
 
