@@ -112,7 +112,8 @@ def dimension_history(dim_snapshots: DataFrame, skip: tuple[str, ...] = ("Term",
     company's last snapshot. Windows are per record, so no company is a single group.
     """
     snaps = dim_snapshots.where(~F.col("dimension").isin(*skip))
-    times = (snaps.select("corp", "extracted_at").distinct()
+    # Of all dimensions: a record has vanished also where a snapshot holds only skipped ones.
+    times = (dim_snapshots.select("corp", "extracted_at").distinct()
              .withColumn("snap_no", F.row_number().over(
                  Window.partitionBy("corp").orderBy("extracted_at"))))
     last_no = times.groupBy("corp").agg(F.max("snap_no").alias("last_no"))

@@ -20,9 +20,9 @@ from ..operators import label_model as LM
 from ..operators.report_analytics import distinct_count
 from ..sources import sinks
 from ..sources.tables import read_table, spread
-from ..sources.versions import read_newest
+from ..sources.versions import read_log, read_newest
 from ..sources.workspace import materialise, run_dir
-from ..streaming.jobs import fold_entities
+from ..streaming.jobs import load_arrivals
 
 UTC = dt.timezone.utc
 
@@ -68,25 +68,46 @@ def _write_read(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return back.select(*df.columns)
 
 
-def incremental_merge(spark: SparkSession, root: str,
-                      look_back: dt.timedelta = dt.timedelta(days=3)) -> DataFrame:
+def incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     """Current state per company, entity and ``Id``, maintained incrementally.
 
-    The first run folds all of Bronze into an empty state and stores the marks that it
-    reached. The next run reads these marks and folds only records changed since them (with a
-    look-back) into the companies that have any. Marks advance after the state is written.
-    Each run writes a version of its own, so a rerun after a stop gives the same table."""
-    out = run_dir(spark, "current_state")
-    parsed = _parsed(spark, root)
-    marks, changes = INC.load_marks(read_table(spark, root, "load_runs")), parsed
+    The first run folds all of Bronze into an empty state; the next finds what has landed since
+    by the arrival marks of the first, however old the records are, and rewrites only the parts
+    of the state that change."""
+    out, bronze = run_dir(spark, "current_state"), _raw(spark, root)
+    marks = INC.load_marks(read_table(spark, root, "load_runs"))
     for run in range(2):
-        fold_entities(changes, f"{out}/state", run)
-        reached = _write_read(INC.next_marks(parsed, marks), f"{out}/marks/{run}")
-        marks = reached.select("corp", "entity", F.col("new_mark").alias("mark"))
-        changes = INC.changed_since(parsed, marks, look_back).drop("mark")
+        load_arrivals(bronze, marks, out, run)
     return E.current_state(read_newest(spark, f"{out}/state"))
 
 
+def record_change_feed(spark: SparkSession, root: str, second: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=UTC)) -> DataFrame:
+    """Changes of the current records, written by two runs: of what was pulled before ``second``, and
+    of the rest. Totals per company, entity and year are kept up from the changes alone."""
+    out, bronze = run_dir(spark, "change_feed"), _raw(spark, root)
+    marks = INC.load_marks(read_table(spark, root, "load_runs"))
+    for run, landed in enumerate((bronze.where(F.col("pulled_at") < F.lit(second)), bronze)):
+        load_arrivals(landed, marks, out, run, feed=True)
+    return read_log(spark, f"{out}/changes", through=1)
+
+
+def missed_by_load_marks(spark: SparkSession, root: str) -> DataFrame:
+    """Per load run, the record changes that loading by marks alone has missed."""
+    return INC.missed_changes(read_table(spark, root, "load_runs"), E.parse_records(_raw(spark, root)))
+
+
+def pulled_window_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per company and entity, how many records the pulled transaction-date windows hold by their own
+    dates, and how many lie outside all of them."""
+    raw = _raw(spark, root)
+    windows = raw.where("pull_mode = 'window' and window_end is not null").select("corp", "entity", "window_start", "window_end")
+    parsed = E.parse_records(raw)
+    inside = INC.within_windows(parsed, windows).groupBy("corp", "entity").agg(F.count(F.lit(1)).alias("inside"))
+    return (parsed.select("corp", "entity", "raw_id").distinct().groupBy("corp", "entity").agg(F.count(F.lit(1)).alias("records"))
+            .join(inside, ["corp", "entity"], "left")
+            .select("corp", "entity", "records", F.coalesce("inside", F.lit(0)).alias("inside"), (F.col("records") - F.coalesce("inside", F.lit(0))).alias("outside")))
+
+
 def changed_since(spark: SparkSession, root: str) -> DataFrame:
     """Records updated strictly after their company and entity's last load mark."""
     marks = INC.load_marks(read_table(spark, root, "load_runs"))
@@ -119,18 +140,16 @@ def entity_version_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_land(spark: SparkSession, root: str) -> DataFrame:
-    """Land window-mode pulls unchanged by entity, company, year, month and page; re-landing a slice replaces that slice only, changed-mode pulls append."""
-    out = run_dir(spark, "bronze")
-    raw = INC.one_per_raw_id(_raw(spark, root))
-    pages = INC.bronze_pages(raw.where(F.col("pull_mode") == "window"))
-    # A slice is one partition with its pages inside, so landing fewer pages leaves none behind.
-    sinks.write_partitions(pages, f"{out}/window", ["entity", "corp", "year", "month"])
-    back = spark.read.schema(pages.schema).parquet(f"{out}/window")
+    """Land pulls unchanged in Bronze. Window-mode pulls are kept by entity, company, year, month and
+    page, and landing a slice again replaces that slice; changed-mode pulls are appended as they came,
+    repeated ones included."""
+    out, raw = run_dir(spark, "bronze"), _raw(spark, root)
+    pages = materialise(INC.bronze_pages(INC.one_per_raw_id(raw.where(F.col("pull_mode") == "window"))), "pages")
+    sinks.land_slices(pages, f"{out}/window", ["entity", "corp", "year", "month"], "page")
     changed = raw.where(F.col("pull_mode") == "changed").select(
         "raw_id", "entity", "corp", F.to_date("pulled_at").alias("pulled_on"), "payload")
     changed.write.mode("append").partitionBy("entity", "corp", "pulled_on").parquet(f"{out}/changed")
-    return back.select("raw_id", "entity", "corp", F.col("year").cast("int"),
-                       F.col("month").cast("int"), F.col("page").cast("int"), "payload")
+    return spark.read.schema(pages.schema).parquet(f"{out}/window").select(*pages.columns)
 
 
 def json_required_keys(spark: SparkSession, root: str) -> DataFrame:

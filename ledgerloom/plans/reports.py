@@ -175,10 +175,11 @@ def silver_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scoped_rewrite(spark: SparkSession, root: str, company: str = "HQ", year: int = 2025,
-                   first: dt.date = dt.date(2024, 10, 1), last: dt.date = dt.date(2025, 7, 1),
+                   first: dt.date = dt.date(2024, 10, 1), last: dt.date = dt.date(2025, 10, 1),
                    not_landed: tuple[dt.date, ...] = (dt.date(2025, 1, 1),)) -> DataFrame:
     """Write PL Silver, then re-run one company's fiscal year from a partial re-pull and
-    replace only that partition; return row counts per company and fiscal year."""
+    replace only that partition; return row counts per company and fiscal year. ``first`` and ``last``
+    are the starts of the quarters that touch the year (November to October)."""
     out = run_dir(spark, "scoped")
     table = f"{out}/pl"
     write_silver(_run(spark, root, "pl").silver(), table, None)
