@@ -149,7 +149,7 @@ def sales_lines(current: DataFrame, items: DataFrame, keep_links: bool = False,
 
 
 def expense_lines(current: DataFrame, items: DataFrame, keep_links: bool = False,
-                  keep_memo: bool = False) -> DataFrame:
+                  keep_memo: bool = False, keep_type: bool = False) -> DataFrame:
     """Expense facts (Bill, Purchase, VendorCredit): item lines take the item's expense
     account, other lines their own; the paying party comes from the vendor or the
     generic entity reference."""
@@ -171,7 +171,7 @@ def expense_lines(current: DataFrame, items: DataFrame, keep_links: bool = False
     out = lines.join(exp, ["corp", "ItemID"], "left").withColumn(
         "AccID", F.when(F.col("detail_type") == "ItemBasedExpenseLineDetail", F.col("item_acc"))
         .otherwise(F.col("own_acc")))
-    return out.select(*EXPENSE_COLUMNS, *_extra(keep_links, keep_memo))
+    return out.select(*EXPENSE_COLUMNS, *_extra(keep_links, keep_memo), *(["detail_type"] if keep_type else []))
 
 
 def journal_lines(current: DataFrame) -> DataFrame:

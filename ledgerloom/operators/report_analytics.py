@@ -255,20 +255,48 @@ def weekly_movements(gl_silver: DataFrame, accounts: DataFrame) -> DataFrame:
                        (F.col("money_in") - F.col("money_out")).cast(MONEY).alias("net"), "postings")
 
 
+def home_currency() -> Column:
+    """A company's currency: its own, else that of its country."""
+    return F.coalesce("home_currency", F.when(F.col("country") == "US", F.lit("USD")).when(F.col("country") == "CA", F.lit("CAD")))
+
+
+RESULT_TYPES = ("Income", "Cost of Goods Sold", "Expense", "Other Income", "Other Expense")
+
+
+def balance_sheet(monthly: DataFrame, accounts: DataFrame, companies: DataFrame, daily_usd: DataFrame, years: list[int],
+                  last_month: int = 10) -> DataFrame:
+    """Balances of all companies in Canadian dollars at the end of ``last_month`` of each year, per
+    account type.
+
+    An account stands at the closing of its last month in ``monthly`` (:func:`monthly_trial_balance`) by
+    then. Accounts whose type belongs to the income statement are left out; those of unknown type
+    are a group. ``accounts`` has ``corp, AccID, account_type``; ``daily_usd`` a ``rate`` per ``day``."""
+    ends = F.array(*[F.struct(F.lit(y).alias("fiscal_year"), F.last_day(F.make_date(F.lit(y), F.lit(last_month), F.lit(1))).alias("day")) for y in years])
+    closing = (monthly.select("corp", "acc_id", "year_month", "closing", F.inline(ends))
+               .where(F.col("year_month") <= year_month(F.col("day")))
+               .groupBy("corp", "acc_id", "fiscal_year", "day").agg(F.max_by("closing", "year_month").alias("closing")))
+    cad = F.when(F.col("currency") == "CAD", F.col("closing")).when(F.col("currency") == "USD", round_cents(F.col("closing") * F.col("rate")))
+    return (closing.withColumn("AccID", F.concat("corp", "acc_id")).join(accounts, ["corp", "AccID"], "left")
+            .where(F.col("account_type").isNull() | ~F.col("account_type").isin(*RESULT_TYPES))
+            .join(companies.select("corp", home_currency().alias("currency")), "corp", "left")
+            .join(daily_usd.select("day", "rate"), "day", "left").withColumn("cad", cad)
+            .groupBy("fiscal_year", "account_type")
+            .agg(sum_money(F.col("cad")).alias("balance_cad"), F.count(F.lit(1)).alias("accounts"),
+                 F.count_if(F.col("cad").isNull()).alias("unconverted"), F.count_distinct("corp").alias("companies")))
+
+
 def income_statement(pl_silver: DataFrame, accounts: DataFrame, companies: DataFrame, daily_usd: DataFrame) -> DataFrame:
     """All companies' postings in Canadian dollars per fiscal year, account type and label.
 
     ``accounts`` has ``corp, AccID, account_type, label``; ``daily_usd`` has a ``rate`` per
     ``day``. A company without a home currency uses that of its country. Amounts that cannot be
     converted are counted, not summed."""
-    currency = F.coalesce("home_currency", F.when(F.col("country") == "US", F.lit("USD"))
-                          .when(F.col("country") == "CA", F.lit("CAD")))
     amount = money(F.col("amount"))
     cad = F.when(F.col("currency") == "CAD", amount).when(F.col("currency") == "USD", round_cents(amount * F.col("rate")))
     return (pl_silver.where(F.col("fiscal_year").isNotNull())
             .select("corp", "fiscal_year", "amount", F.col("date_parsed").alias("day"), F.concat("corp", "acc_id").alias("AccID"))
             .join(accounts, ["corp", "AccID"], "left")
-            .join(companies.select("corp", currency.alias("currency")), "corp", "left")
+            .join(companies.select("corp", home_currency().alias("currency")), "corp", "left")
             .join(daily_usd.select("day", "rate"), "day", "left")
             .groupBy("fiscal_year", "account_type", "label")
             .agg(sum_money(cad).alias("amount_cad"), F.count(F.lit(1)).alias("postings"),

@@ -169,7 +169,7 @@ def run_report(files: DataFrame, strict: bool = False) -> ReportRun:
             raise ValueError("rejected report files: " + "; ".join(
                 f"{r['path']} ({r['reason']} at '{r['node_path']}')" for r in bad))
     valid = T.files_of(nodes).join(rejected.select("file_id"), "file_id", "left_anti")
-    columns = companion_columns(discover_names(valid))
+    columns = companion_columns(discover_names(valid) or {"date", "amount", "balance"})  # without files, no rows
     data = nodes.where(F.col("kind") == "data").join(
         rejected.select("file_id"), "file_id", "left_anti")
     leaves = silver_projection(data, columns)

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import variant as V
-from ..functions.dates import fiscal_year, year_month
+from ..functions.dates import fiscal_year, utc_date, year_month
 from ..functions.money import MONEY, sum_money
 from ..operators import allocation as AL
 from ..operators import contracts as C
 from ..operators import dimensions as D
 from ..operators import entities as E
 from ..operators import graph as G
+from ..operators import history as HI
 from ..operators import incremental as INC
 from ..operators import label_model as LM
+from ..operators import payload_shape as PS
 from ..operators.report_analytics import distinct_count
 from ..sources import sinks
 from ..sources.tables import read_table, spread
@@ -146,9 +148,8 @@ def bronze_land(spark: SparkSession, root: str) -> DataFrame:
     out, raw = run_dir(spark, "bronze"), _raw(spark, root)
     pages = materialise(INC.bronze_pages(INC.one_per_raw_id(raw.where(F.col("pull_mode") == "window"))), "pages")
     sinks.land_slices(pages, f"{out}/window", ["entity", "corp", "year", "month"], "page")
-    changed = raw.where(F.col("pull_mode") == "changed").select(
-        "raw_id", "entity", "corp", F.to_date("pulled_at").alias("pulled_on"), "payload")
-    changed.write.mode("append").partitionBy("entity", "corp", "pulled_on").parquet(f"{out}/changed")
+    changed = raw.where(F.col("pull_mode") == "changed").select("raw_id", "entity", "corp", "pulled_at", "payload")
+    changed.write.mode("append").partitionBy("entity", "corp").parquet(f"{out}/changed")
     return spark.read.schema(pages.schema).parquet(f"{out}/window").select(*pages.columns)
 
 
@@ -275,6 +276,24 @@ def reference_integrity(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("corp", "ref_type", "ref_id").agg(F.count(F.lit(1)).alias("lines")))
 
 
+def lines_as_of_date(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and expense lines with the account as it stood on the transaction date."""
+    current, items = _current(spark, root), _items(spark, root)
+    cols = ["corp", "TransactionID", "TxnDate", "Line_Amount", "AccID", "ItemID", "account_ref"]
+    sales = E.sales_lines(current, items).withColumn("account_ref", F.lit("IncomeAccountRef"))
+    expenses = E.expense_lines(current, items, keep_type=True).withColumn(
+        "account_ref", F.when(F.col("detail_type") == "ItemBasedExpenseLineDetail", "ExpenseAccountRef"))
+    return HI.as_of_date(sales.select(*cols).unionByName(expenses.select(*cols)), read_table(spark, root, "dim_snapshots"))
+
+
+def payload_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Missing keys and new types in entity documents, against all earlier months. What documents
+    have is stored as a summary per entity and month."""
+    month = F.date_format(utc_date(F.col("pulled_at")), "yyyy-MM")
+    summary = PS.summarise(INC.one_per_raw_id(_raw(spark, root)).withColumn("month", month))
+    return PS.drift(_write_read(summary, run_dir(spark, "payload_shape"), ["entity", "month"]))
+
+
 def invoice_status(spark: SparkSession, root: str) -> DataFrame:
     current = _current(spark, root)
     return _invoice_status(current)

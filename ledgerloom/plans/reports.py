@@ -7,8 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import fiscal_year
+from ..functions.money import sum_money
 from ..operators import contracts as C
 from ..operators import dimensions as D
+from ..operators import entities as E
+from ..operators import incremental as INC
+from ..operators import posting_match as PM
 from ..operators import report_analytics as A
 from ..operators import report_silver as S
 from ..operators import report_tree as T
@@ -16,6 +21,7 @@ from ..operators.periods import joined_ranges, quarter_slices
 from ..sources import sinks
 from ..sources.tables import read_table, spread
 from ..sources.workspace import run_dir
+from ..streaming import landings as L
 
 SILVER_PARTITIONS = ["corp", "fiscal_year"]
 
@@ -219,3 +225,56 @@ def backfill_calendar(spark: SparkSession, root: str) -> DataFrame:
     needed = load_manifest(spark, root).where(F.col("status").isin("missing", "rejected"))
     return joined_ranges(needed.select(F.col("corp").alias("company"), F.col("report").alias("dataset"),
                                        "period_start", "period_end"), ["company", "dataset"])
+
+
+def consolidated_balance_sheet(spark: SparkSession, root: str, years: tuple[int, ...] = (2023, 2024, 2025),
+                               rates_through: dt.date = dt.date(2026, 4, 30)) -> DataFrame:
+    """Balance sheet of all companies together in Canadian dollars at each October's end."""
+    accounts = D.account_dim(read_table(spark, root, "dim_snapshots")).select("corp", "AccID", "account_type")
+    usd = read_table(spark, root, "fx_rates").where("base_currency = 'USD' and quote_currency = 'CAD'")
+    return A.balance_sheet(trial_balance_by_month(spark, root), accounts, read_table(spark, root, "company_realms"),
+                           C.daily_rates(usd, rates_through), list(years))
+
+
+def posting_match(spark: SparkSession, root: str) -> DataFrame:
+    """Profit-and-loss postings paired with ledger postings; those left alone explain each difference
+    in :func:`pl_gl_compare`."""
+    return PM.match_postings(pl_silver(spark, root), gl_silver(spark, root))
+
+
+def silver_landing_changes(spark: SparkSession, root: str,
+                           second: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """What each landed report file changed in Silver. Files land in two runs, before ``second`` and
+    since, and the second builds on what the first has kept."""
+    out, files = run_dir(spark, "landings"), spread(_files(spark, root), "file_id")
+    earlier = F.col("fetched_at") < F.lit(second)
+    for run, landed in enumerate((files.where(earlier), files.where(~earlier))):
+        L.land_reports(landed, out, run)
+    return L.landing_log(spark, out, through=1).select("file_id", "report", "corp", "fiscal_year", "added", "removed", "amount_change")
+
+
+def report_layout_changes(spark: SparkSession, root: str,
+                          second: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Columns that appeared or vanished from one quarter's report to the next. Titles are stored per
+    file: a second run parses only what has landed since ``second``."""
+    out, files = run_dir(spark, "titles"), _files(spark, root)
+    L.store_titles(files.where(F.col("fetched_at") < F.lit(second)), out, 0)
+    titles = L.store_titles(files, out, 1)
+    current = T.current_files(files).select("file_id", "corp", "report", "period_start")
+    return L.layout_changes(current.join(titles, "file_id"))
+
+
+def year_close_readiness(spark: SparkSession, root: str, years: tuple[int, ...] = (2023, 2024, 2025)) -> DataFrame:
+    """What stands in the way of trusting each company's closed years: report slices that are missing
+    or rejected, accounts on which the reports disagree, and totals changed after the year's end."""
+    year = F.explode(F.array(*map(F.lit, years))).alias("fiscal_year")
+    start = F.col("period_start")
+    touched = F.array_distinct(F.array(fiscal_year(start), fiscal_year(F.add_months(start, 2))))  # an October slice ends one year
+    slices = load_manifest(spark, root).select("corp", F.explode(touched).alias("fiscal_year"), F.col("status"))
+    differing = pl_gl_compare(spark, root).where("difference != 0").select("corp", "fiscal_year", F.abs("difference").alias("amount"))
+    late = INC.closed_year_changes(E.parse_records(read_table(spark, root, "entity_raw"))).select("corp", "fiscal_year", F.lit(1).alias("late"))
+    found = slices.unionByName(differing, allowMissingColumns=True).unionByName(late, allowMissingColumns=True)
+    counts = found.groupBy("corp", "fiscal_year").agg(
+        F.count_if(F.col("status") == "missing").alias("missing_slices"), F.count_if(F.col("status") == "rejected").alias("rejected_slices"),
+        F.count("amount").alias("disagreeing_accounts"), sum_money(F.col("amount")).alias("disagreeing_amount"), F.count("late").alias("late_changes"))
+    return read_table(spark, root, "company_realms").select("corp", year).join(counts, ["corp", "fiscal_year"], "left").fillna(0)

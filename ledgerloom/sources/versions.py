@@ -30,17 +30,28 @@ def write_version(df: DataFrame, path: str, version: int, touched: DataFrame | N
     replaces (``_part``); without it, those that ``df`` has rows of."""
     spark, data = df.sparkSession, f"{path}/data/version={version}"
     df.hint("rebalance", "_part").write.mode("overwrite").partitionBy("_part").parquet(data)
-    parts = spark.read.parquet(data) if touched is None else touched
+    parts = spark.read.schema(df.schema).parquet(data) if touched is None else touched
     parts.select(F.col("_part").cast("string").alias("part")).distinct().write.mode("overwrite").parquet(f"{path}/complete/version={version}")
 
 
+def complete_parts(spark: SparkSession, path: str, below: int) -> list[str]:
+    """Names of the parts that versions under ``below`` have written."""
+    try:
+        rows = spark.read.parquet(f"{path}/complete").where(F.col("version") < below).select("part").distinct().collect()
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return []
+    return [r[0] for r in rows]
+
+
 def read_newest(spark: SparkSession, path: str, below: int | None = None, parts: list[str] | None = None) -> DataFrame | None:
     """The newest complete content of each part, of versions under ``below`` and of ``parts`` only
     if given; None before the first. Only a missing folder means that there is none; other errors
     are raised."""
     try:
         complete = spark.read.parquet(f"{path}/complete")
-        data = spark.read.option("mergeSchema", True).parquet(f"{path}/data")
+        data = spark.read.parquet(f"{path}/data")
     except AnalysisException as error:
         if not is_missing(error):
             raise

@@ -29,7 +29,7 @@ def run_available(stream: DataFrame, fold, checkpoint: str) -> None:
 
 # ---- current state of entity records -------------------------------------------------
 
-def fold_entities(parsed: DataFrame, state: str, version: int, buckets: int = 8, feed: str | None = None) -> None:
+def fold_entities(parsed: DataFrame, state: str, version: int, buckets: int = 2, feed: str | None = None) -> DataFrame:
     """Fold parsed records into the current state, as a new version.
 
     The state is kept by company and ``buckets`` hashes of the record's key, and only the parts
@@ -37,11 +37,14 @@ def fold_entities(parsed: DataFrame, state: str, version: int, buckets: int = 8,
     so that a part of the largest company is well below what a task can hold.
 
     With ``feed``, a folder, what changes is written there as well (``changes``), together with the
-    totals per company, entity and year that follow from it (``totals``), before the state is complete."""
+    totals per company, entity and year that follow from it (``totals``), before the state is complete.
+    Returns the records as written."""
     spark = parsed.sparkSession
     key = part_name("corp", F.pmod(F.xxhash64("entity", "record_id"), F.lit(buckets)))
     new = materialise(parsed.where(F.col("record_id").isNotNull()).drop("doc").withColumn("_part", key), "new-records")
     parts = [r[0] for r in new.select("_part").distinct().collect()]
+    if version and not parts and not feed:
+        return new
     current = read_newest(spark, state, below=version, parts=parts)
     if feed:
         changes = f"{feed}/changes/version={version}"
@@ -49,24 +52,25 @@ def fold_entities(parsed: DataFrame, state: str, version: int, buckets: int = 8,
         before = spark.read.parquet(f"{feed}/totals/version={version - 1}") if version else None
         INC.record_totals(spark.read.parquet(changes), before).write.mode("overwrite").parquet(f"{feed}/totals/version={version}")
     write_version(INC.merge_latest(current, new).withColumn("_part", key), state, version)
+    return new
 
 
 def load_arrivals(bronze: DataFrame, marks: DataFrame, store: str, run: int, feed: bool = False) -> None:
     """One run of an incremental load: fold what has landed in ``bronze`` since the run before.
 
-    ``store`` keeps the state, the arrival marks of each run, and the update marks from which the next
-    pull starts (``marks`` are those before the first run). Marks are written after the state, so a run
-    that stopped is repeated under its number and gives the same tables."""
-    spark = bronze.sparkSession
-    seen = spark.read.parquet(f"{store}/arrived/run={run - 1}") if run else None
-    marks = spark.read.parquet(f"{store}/marks/run={run - 1}") if run else marks
-    new, arrived = INC.arrivals(bronze, seen)
-    parsed = E.parse_records(INC.one_per_raw_id(new))
-    fold_entities(parsed, f"{store}/state", run, feed=store if feed else None)
-    newest = parsed.groupBy("corp", "entity").agg(F.max("last_updated").alias("mark"))
-    moved = marks.select("corp", "entity", "mark").unionByName(newest).groupBy("corp", "entity").agg(F.max("mark").alias("mark"))
-    moved.write.mode("overwrite").parquet(f"{store}/marks/run={run}")
-    arrived.write.mode("overwrite").parquet(f"{store}/arrived/run={run}")
+    ``store`` keeps the state and, per run, the marks of each company and entity: of arrival, from which
+    the next run starts, and of update (``mark``), from which the next pull does. ``marks`` are the update
+    marks before the first run. They are written after the state, so a run that stopped is repeated
+    under its number and gives the same tables."""
+    spark, keys = bronze.sparkSession, ["corp", "entity"]
+    if run:
+        marks = spark.read.parquet(f"{store}/marks/run={run - 1}")
+    new, arrived = INC.arrivals(bronze, marks.where("known is not null") if run else None)
+    folded = fold_entities(E.parse_records(INC.one_per_raw_id(new)), f"{store}/state", run, feed=store if feed else None)
+    moved = marks.select(*keys, "mark").unionByName(folded.select(*keys, F.col("last_updated").alias("mark")))
+    (moved.unionByName(arrived, allowMissingColumns=True).groupBy(*keys)
+     .agg(F.max("mark").alias("mark"), F.max("arrived").alias("arrived"), F.max("known").alias("known"))
+     .write.mode("overwrite").parquet(f"{store}/marks/run={run}"))
 
 
 def stream_entities(spark: SparkSession, landing: str, schema, state: str, checkpoint: str,
