@@ -64,25 +64,27 @@ class Windows:
 
     @classmethod
     def cut(cls, items: list[tuple[int, np.ndarray]], lengths: tuple[int, ...], words: int, percent: int) -> Windows | None:
-        """Windows of each of ``lengths`` bytes, the last at the item's end (all of a shorter
-        item), and of ``words`` words where these are shorter."""
+        """Windows for passages of each of ``lengths`` bytes, the last at the item's end (all of a
+        shorter item), and of ``words`` words where these are shorter."""
         if not items:
             return None
         found, at, whole = [], 0, []
         for item, data in items:
             own = set()
             for length in lengths:
-                last = max(0, len(data) - length)
-                own |= {(start, min(length, len(data))) for start in (*range(0, last, STEP), last)}
+                # A passage may begin between two starts, so windows are shorter by that much, with its whole budget.
+                size = min(length - STEP + 1, len(data))
+                last = len(data) - size
+                own |= {(start, size, min(length, len(data))) for start in (*range(0, last, STEP), last)}
             edges = np.flatnonzero(np.diff(np.concatenate([[True], data == 32, [True]])))
             first, end = edges[::2], edges[1::2]
             size = end[words - 1:] - first[:max(0, len(first) - words + 1)]
-            own |= {(int(a), int(n)) for a, n in zip(first, size) if n < min(lengths)}
-            found += [(at + start, n, item) for start, n in own]
+            own |= {(int(a), int(n), int(n)) for a, n in zip(first, size) if n < min(lengths) - STEP + 1}
+            found += [(at + start, n, item, passage) for start, n, passage in own]
             at += len(data)
             whole.append(np.arange(len(data)) <= len(data) - Q)
         data = np.concatenate([data for _, data in items])
-        starts, sizes, ids = np.array(sorted(found), np.int64).T
+        starts, sizes, ids, passages = np.array(sorted(found), np.int64).T
         position = np.flatnonzero(np.concatenate(whole))
         grams = _grams(data)[position]
         order = np.argsort(grams, kind="stable")
@@ -90,7 +92,7 @@ class Windows:
         repeats = np.searchsorted(grams, grams, side="right") - np.arange(len(grams))
         begin = np.searchsorted(starts, np.arange(len(data) + 1))
         return cls(data, grams, repeats, position[order], begin, ids, starts, sizes,
-                   np.where(sizes < SHORT, 0, sizes * percent // 100))
+                   np.where(sizes < SHORT, 0, passages * percent // 100))
 
     def table(self) -> np.ndarray:
         seen = np.zeros(1 << _TABLE_BITS, bool)
@@ -292,7 +294,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, lengths: tuple[int, .
     """Documents that hold a passage of a benchmark item.
 
     A passage is a part of one of ``lengths`` bytes, or of ``words`` words if that is less, or
-    a whole shorter item, with at most ``percent`` % of edits. Under 32 bytes it must stand as
+    a whole shorter item, with at most ``percent`` % of edits. All such passages are found; one that
+    is up to four bytes shorter may be. Under 32 bytes it must stand as
     it is, and such an item must not begin or end within a word: an item of one common word is
     found in every document that has the word. Letter case and the kind of white space don't
     count.
