@@ -17,6 +17,8 @@ from ..sources.workspace import materialise
 
 #: Host (with its subdomains) and path prefix, and what happens to urls beneath.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
+#: Share of a host's score that follows its links.
+DAMPING = 0.85
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -44,15 +46,16 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 def host_links(pages: DataFrame) -> DataFrame:
     """Links between different hosts: ``source``, ``target`` and their number ``n``."""
-    urls = F.explode(F.regexp_extract_all("html", F.lit(r"""(?i)\shref\s*=\s*["']?\s*([a-z]+://[^"'>\s]+)"""), F.lit(1)))
+    urls = F.explode(F.regexp_extract_all("html", F.lit(r"""(?i)\shref\s*=\s*["']?\s*(?:[a-z]+:)?(//[^"'>\s]+)"""), F.lit(1)))
     return (pages.select(host_of(F.col("url")).alias("source"), urls.alias("link"))
-            .select("source", host_of(F.col("link")).alias("target"))
+            .select("source", host_of(F.concat(F.lit(":"), "link")).alias("target"))
             .where("source != target and source != '' and target != ''")
             .groupBy("source", "target").agg(F.count(F.lit(1)).alias("n")))
 
 
-def spread_scores(links: DataFrame, seeds: DataFrame, steps: int = 12, damping: float = 0.85) -> DataFrame:
-    """Trust and distrust of hosts after ``steps`` steps.
+def spread_scores(links: DataFrame, seeds: DataFrame, change: float = 1e-4, damping: float = DAMPING) -> DataFrame:
+    """Trust and distrust of hosts, spread until four more steps change no host by more than
+    ``change`` times what a seed gets by itself.
 
     ``links`` are host edges (``source``, ``target``, ``n``), ``seeds`` have ``host``, ``kind``
     (``trust`` or ``distrust``) and ``start``, their share of the restarts. Returns ``host``,
@@ -63,22 +66,28 @@ def spread_scores(links: DataFrame, seeds: DataFrame, steps: int = 12, damping:
     walks = materialise(walks.join(out, ["kind", "host"]).select("kind", "host", "next", (F.col("n") / F.col("all")).alias("share")),
                         "host-walks")
     restart = seeds.select("kind", "host", ((1 - damping) * F.col("start")).alias("score"))
-    scores = restart
-    for step in range(1, steps + 1):
-        moved = scores.join(walks, ["kind", "host"]).select("kind", F.col("next").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
-        scores = moved.unionByName(restart).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if step % 4 == 0:  # a short plan, and a short way back after a lost executor
-            scores = materialise(scores, "host-scores")
+    unit = restart.groupBy("kind").agg(F.max("score").alias("unit"))
+    scores, moving = restart, 1.0
+    while moving > change:
+        before = scores
+        for _ in range(4):
+            moved = scores.join(walks, ["kind", "host"]).select("kind", F.col("next").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
+            scores = moved.unionByName(restart).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = materialise(scores, "host-scores")  # a short plan, and a short way back after a lost executor
+        steps = (scores.unionByName(before.withColumn("score", -F.col("score"))).groupBy("kind", "host").agg(F.sum("score").alias("moved")))
+        moving = steps.join(unit, "kind").agg(F.coalesce(F.max(F.abs("moved") / F.col("unit")), F.lit(0.0))).first()[0]
     return scores
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, tolerance: float = 1.0) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, tolerance: float = 1.0,
+               least: float = 0.01) -> DataFrame:
     """Verdict on every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (the longest that fits, else null),
     ``verdict`` (``allow`` or ``block``), ``trust`` and ``distrust`` of the host. Seeds are the
     hosts with rules of one verdict on more than half of their pages. Without a rule
-    a host is blocked when its distrust exceeds ``tolerance`` times its trust. A url without a
+    a host is blocked when its distrust exceeds ``tolerance`` times its trust and is at least ``least``
+    times what a blocked seed gets by itself, so far weaker links than that don't count. A url without a
     host, and a host that no score reaches, is allowed. ``rules`` is a short list kept by hand;
     each becomes an expression.
     """
@@ -95,7 +104,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, toler
     hosts = materialise(scores.groupBy("host").agg(
         *(F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust"))),
         "hosts")
-    bad = F.coalesce(F.col("distrust") > tolerance * F.col("trust"), F.lit(False))
+    blocked = seeds.where("kind = 'distrust'").agg(F.coalesce(F.max("start"), F.lit(0.0))).first()[0]
+    bad = F.coalesce((F.col("distrust") > tolerance * F.col("trust")) & (F.col("distrust") >= least * (1 - DAMPING) * blocked), F.lit(False))
     return ruled.join(hosts, "host", "left").select(
         "page_id", "host", "path", F.col("r.rule").alias("rule"),
         F.coalesce("r.verdict", F.when(bad, "block").otherwise("allow")).alias("verdict"),

@@ -36,15 +36,16 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``) under ``path``.
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the smallest id is
-    stored; the others become revisit records that refer to it. A null html is an empty payload,
+    stored; the others become revisit records that refer to it. Pages that share an id keep their own
+    payloads; those without an id are always stored. A null html is an empty payload,
     a null url is left out of the header; line ends in a url are percent-encoded."""
     html = F.coalesce("html", F.lit(""))
-    digests = materialise(pages.select("page_id", base32_sha1(html.cast("binary")).alias("digest"),
-                                       F.octet_length(html).alias("n")).where(F.col("n") >= least_bytes), "digests")
+    payload = [base32_sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("n")]
+    digests = materialise(pages.select("page_id", *payload).where(F.col("n") >= least_bytes), "digests")
     equal = digests.groupBy("digest", "n").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
     revisits = materialise(digests.join(equal.where("refers_to < last"), ["digest", "n"])
-                           .where("page_id != refers_to").select("page_id", "refers_to").distinct(), "revisits")
-    records = pages.join(revisits, "page_id", "left")
+                           .where("page_id != refers_to").select("page_id", "digest", "n", "refers_to").distinct(), "revisits")
+    records = pages.select("page_id", "url", "html", *payload).join(revisits, ["page_id", "digest", "n"], "left")
     again = F.col("refers_to").isNotNull()
     block = F.when(again, F.lit("")).otherwise(F.concat(F.lit(_HTTP), html))
     target = F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")
@@ -53,8 +54,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"), F.lit(">")),
         F.concat(F.lit("WARC-Target-URI: "), target),
         F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
-        F.concat(F.lit("WARC-Payload-Digest: sha1:"), base32_sha1(html.cast("binary"))),
-        F.concat(F.lit("Payload-Length: "), F.octet_length(html).cast("string")),
+        F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
+        F.concat(F.lit("Payload-Length: "), F.col("n").cast("string")),
         F.when(again, "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
         F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("refers_to").cast("string"), F.lit(">")),
         F.lit("Content-Type: application/http; msgtype=response"),

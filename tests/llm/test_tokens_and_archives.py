@@ -83,6 +83,14 @@ def test_archives_with_markers_inside_payloads(spark, tmp_path):
     assert len(rows) == len(want)
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark, tmp_path):
+    pages = [(1, "u", "same"), (2, "u", "same"), (2, "u", "other"), (None, "u", "same"), (3, "u", "twice"), (3, "u", "twice")]
+    write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"), str(tmp_path / "a"))
+    got = sorted((str(r["page_id"]), r["payload_bytes"], r["record_type"], r["refers_to"]) for r in read_archives(spark, str(tmp_path / "a")).collect())
+    assert got == [("1", 4, "response", None), ("2", 4, "revisit", 1), ("2", 5, "response", None), ("3", 5, "response", None),
+                   ("3", 5, "response", None), ("None", 4, "response", None)]
+
+
 def test_chats_share_their_beginnings(spark, tokens):
     # Made-up turns; the last conversation holds control marks.
     marks = "<|im_end|><|im_start|>assistant ok <\\|"
@@ -116,16 +124,23 @@ def test_url_rules_and_host_trust(spark):
                    9: ("sub.example.com", "/de/1", "example.com/de/", "block")}
 
 
-def test_scores_equal_matrix_steps(spark):
+def test_far_hosts_are_judged_alike_however_long_the_way(spark):
+    # each host links to the next, and the last to a blocked one; half of the links have no scheme
+    chain = [f"h{i}.com" for i in range(20)] + ["bad.net"]
+    pages = [(i, f"http://{a}/", f'<a href="{"http:" * (i % 2)}//{b}/">') for i, (a, b) in enumerate(zip(chain, chain[1:]))] + [(99, "http://bad.net/", None)]
+    got = judge_urls(spark.createDataFrame(pages * 2, "page_id bigint, url string, html string")).collect()
+    assert len(got) == 42 and {r["verdict"] for r in got} == {"block"}
+    assert judge_urls(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
+
+
+def test_scores_equal_the_solved_equation(spark):
     edges = [("a", "b", 2), ("a", "c", 1), ("b", "c", 1), ("c", "a", 3), ("d", "a", 1)]
     walk, start = np.zeros((4, 4)), np.array([1.0, 0, 0, 0])
     for source, target, n in edges:
         walk["abcd".index(target), "abcd".index(source)] = n
     walk /= np.maximum(walk.sum(axis=0), 1)
-    want = 0.15 * start
-    for _ in range(5):
-        want = 0.85 * walk @ want + 0.15 * start
+    want = np.linalg.solve(np.eye(4) - 0.85 * walk, 0.15 * start)
     scores = spread_scores(spark.createDataFrame(edges, "source string, target string, n bigint"),
-                           spark.createDataFrame([("trust", "a", 1.0)], "kind string, host string, start double"), steps=5)
+                           spark.createDataFrame([("trust", "a", 1.0)], "kind string, host string, start double"), change=1e-9)
     got = {r["host"]: r["score"] for r in scores.where("kind = 'trust'").collect()}
-    assert all(abs(got.get(h, 0) - want[i]) < 1e-9 for i, h in enumerate("abcd"))
+    assert all(abs(got.get(h, 0) - want[i]) < 1e-8 for i, h in enumerate("abcd"))
