@@ -25,10 +25,20 @@ def _like(changed: DataFrame, docs: DataFrame) -> DataFrame:
     return changed.select(docs.columns)
 
 
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """The text beside all columns in one, so that no name can clash with a stage's own."""
+    return docs.select("text", F.struct(*docs.columns).alias("doc"))
+
+
+def _with_text(df: DataFrame, text: str, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from ``doc``, with the text from column ``text``."""
+    return _like(df.select(*(F.col(text).alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns)), docs)
+
+
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop failing lines, and documents that fail the rules or lose too much text."""
-    good = clean_lines(docs.select(F.struct(*docs.columns).alias("doc"), "text")).where("kept")
-    return _like(good.select("doc.*", "clean_text").drop("text").withColumnRenamed("clean_text", "text"), docs)
+    """Drop failing lines, and documents that fail the rules or lose too much text. Each row is
+    judged by itself, so ids may repeat or be missing; a null or empty text fails."""
+    return _with_text(clean_lines(_wrapped(docs)).where("kept"), "clean_text", docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,6 +50,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     original that comes first.
     """
     names = materialise(docs.select("doc_id", F.xxhash64("text").alias("text")), "document-names")
+    docs, columns = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_doc")), docs.columns  # no name can clash
     mixed = materialise(names.where("doc_id is not null").groupBy("doc_id").agg(F.min("text").alias("lo"), F.max("text").alias("hi"))
                         .where("lo != hi").select("doc_id", F.lit(True).alias("_mixed")), "mixed-ids")
     keyed = docs.join(mixed, "doc_id", "left") if mixed.count() else docs.withColumn("_mixed", F.lit(None))
@@ -52,7 +63,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     left = keyed.join(surplus, "_key", "left_anti")
     if names.groupBy("doc_id", "text").count().where("count > 1").count():
         left = left.dropDuplicates(["_key", "doc_id", "text"])
-    return left.select(docs.columns)
+    return left.select(*(F.col(f"_doc.`{c}`") for c in columns))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,11 +76,11 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     source = "source" if "source" in docs.columns else "doc_id"
     found = find_secrets(docs, repository="doc_id", owner=source)
     live = materialise(found.where("size(live) > 0").select("text_sha256", "live"), "live-secrets")
-    return _like(mask_secrets(docs, live), docs)
+    return _with_text(mask_secrets(_wrapped(docs), live), "text", docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each text, with the document's id, language and source."""
+    """Each row's token ids (``ids``) and their number instead of its text; other columns stay."""
     encoded = encode_texts(docs, read_ranks(vocabulary_file()))
     return encoded.drop("text").withColumn("n_tokens", (F.octet_length("ids") / 4).cast("bigint"))
 
