@@ -13,7 +13,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -180,11 +180,15 @@ def _open_pairs(buckets: DataFrame, near: DataFrame, verifier: _Verifier) -> tup
                .where(100 * F.col("c") >= verifier.percent * F.col("n")))
     left = materialise(left.join(counted, "doc_id").select("bucket", "doc_id", "part", "n", "c", "bits", "hidden"), "open-buckets")
     names = ("doc", "part", "n", "c", "bits", "hidden")
-    same_bits = sum((F.bit_count(F.col("bits_a")[i].bitwiseAND(F.col("bits_b")[i])) for i in range(BITS // 64)), F.lit(0))
-    shared = F.least("c_a", "c_b", same_bits + F.least("hidden_a", "hidden_b"))
+    same_bits = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseAND(y)).cast("bigint")),
+                            F.lit(0).cast("bigint"), lambda total, bits: total + bits)
+
+    def enough(shared: Column) -> Column:
+        return 100 * shared >= verifier.percent * (F.col("n_a") + F.col("n_b") - shared)
+
     pairs = (left.toDF("bucket", *(f"{x}_a" for x in names)).join(left.toDF("bucket", *(f"{x}_b" for x in names)), "bucket")
              .where((F.col("doc_a") < F.col("doc_b")) & (F.col("part_a") != F.col("part_b"))
-                    & (100 * shared >= verifier.percent * (F.col("n_a") + F.col("n_b") - shared))))
+                    & enough(F.least("c_a", "c_b")) & enough(same_bits + F.least("hidden_a", "hidden_b"))))
     return pairs.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct(), sets
 
 
