@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from ledgerloom.llm import token_edits
 from ledgerloom.llm.byte_bpe import SPLIT, ByteBpe, decode_ids, encode_texts, read_ranks, vocabulary_file
@@ -59,6 +60,30 @@ def test_edits_count_like_a_new_text(bpe, monkeypatch):
             tree.replace(start, end, new)
             text = text[:start] + new + text[max(start, end):]
             assert (tree.text(), tree.tokens) == (text, len(bpe.encode(text)))
+            tree = token_edits.TokenTree(bpe, text, tree.leaves())
+            assert (tree.encoded, tree.text(), tree.tokens) == (0, text, len(bpe.encode(text)))
+
+
+def test_stored_trees_encode_only_edited_leaves(spark, tokens, bpe, tmp_path):
+    """Two rounds of edits on made-up texts; the second starts from the trees that the first stored."""
+    edit = "array<struct<start: bigint, end: bigint, new: string>>"
+    long = "some words, " * 5000
+    docs = spark.createDataFrame([(1, long, [(9, 9, " new" * 2000)]), (2, None, None), (2, "", [(0, 0, "a b")]), (None, "x y", [(0, None, "z")])],
+                                 f"doc_id int, text string, edits {edit}")
+    first = token_edits.count_after_edits(docs, tokens)
+    first.select("doc_id", "text", "leaves").write.parquet(str(tmp_path / "trees"))
+    kept = spark.read.parquet(str(tmp_path / "trees"))
+    again = F.array(F.struct(F.lit(30000).alias("start"), F.lit(30002).alias("end"), F.lit("!").alias("new"))).cast(edit)
+    rows = token_edits.count_after_edits(kept.withColumn("edits", again), tokens).collect()
+    text = long[:9] + " new" * 2000 + long[9:]
+    want = text[:30000] + "!" + text[30002:]
+    assert sorted(r["text"] for r in rows) == sorted([want, "!", "a b!", "x y!"])
+    for row in rows:
+        assert row["n_tokens_edited"] == len(bpe.encode(row["text"])) and row["n_chars_edited"] == len(row["text"])
+        assert row["n_chars_encoded"] <= 3 * token_edits.LEAF
+    changed = kept.withColumns({"text": F.lit("other text"), "edits": F.lit(None).cast(edit)})
+    assert {r["n_tokens"] for r in token_edits.count_after_edits(changed, tokens).collect()} == {len(bpe.encode("other text"))}
+    assert token_edits.count_after_edits(docs.limit(0), tokens).count() == 0
 
 
 def test_archives_with_markers_inside_payloads(spark, tmp_path):
