@@ -20,6 +20,8 @@ from ..sources.tables import read_table
 from ..sources.workspace import materialise, run_dir
 
 MARKER, END = "WARC/1.1\r\n", "\r\n\r\n"
+#: Bytes of a file within which pieces look for the record that they belong to.
+STRETCH = 1 << 20
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END
 _FIELDS = ("page_id bigint, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string")
 _CANDIDATE = ("file string, segment string, at bigint, size bigint, next bigint, whole boolean, " + _FIELDS)
@@ -167,8 +169,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     names = [f.split()[0] for f in _FIELDS.split(", ")]
 
     # A payload with markers in it came in several pieces, which are put together again.
-    torn = true.where("not whole").select("file", F.col("at").alias("first"), "next")
-    parts = materialise(placed.join(torn.withColumnRenamed("next", "end"), "file").where("at >= first and at < end")
+    # Pieces meet only the records that reach into their own stretch of the file.
+    last = placed.groupBy("file").agg(F.max("at").alias("last"))
+    torn = true.where("not whole").select("file", F.col("at").alias("first"), F.col("next").alias("end")).join(last, "file").select(
+        "file", "first", "end", F.explode(F.expr(f"sequence(first div {STRETCH}, least(end - 1, last) div {STRETCH})")).alias("stretch"))
+    parts = materialise(placed.withColumn("stretch", F.expr(f"at div {STRETCH}")).join(torn, ["file", "stretch"])
+                        .where("at >= first and at < end")
                         .select("file", "block", "local", "first", "at"), "torn-records")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
