@@ -117,6 +117,15 @@ def test_landing_a_slice_again_removes_its_old_pages_only(spark, tmp_path):
     assert sorted(map(tuple, got)) == [("007", 1, 1, "d"), ("007", 2, 1, "c")]
 
 
+def test_pages_that_follow_each_other_are_written_by_one_task(spark, tmp_path):
+    """Else each task would make the folders of every slice."""
+    rows = spark.range(64).selectExpr("'007' AS corp", "cast(id % 2 AS int) AS month", "cast(id AS int) AS page", "'x' AS payload")
+    sinks.land_slices(rows, str(tmp_path / "b"), ["corp", "month"], "page")
+    files = [(int(f.parent.name[5:]) % 2, int(f.parent.name[5:]), f.name[:10]) for f in (tmp_path / "b").rglob("part-*.parquet")]
+    tasks = [task for *_, task in sorted(files)]
+    assert len(tasks) == 64 and tasks == sorted(tasks)
+
+
 def test_a_record_absent_from_a_snapshot_of_terms_has_ended(spark):
     rows = [X.snapshot_row(1, "HQ", "Item", {"Id": "1", "Name": "Hay"}, at(1)), X.snapshot_row(2, "HQ", "Term", {"Id": "1", "Name": "Net"}, at(2))]
     got = D.dimension_history(X.snapshots(spark, rows)).collect()
