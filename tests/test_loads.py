@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import dimensions as D
 from ledgerloom.operators import entities as E
 from ledgerloom.operators import incremental as INC
+from ledgerloom.plans import entities as PE
 from ledgerloom.sources import sinks
 from ledgerloom.sources.versions import read_log, read_newest
 from ledgerloom.streaming.jobs import load_arrivals
@@ -126,6 +127,13 @@ def test_pages_that_follow_each_other_are_written_by_one_task(spark, tmp_path):
     assert len(tasks) == 64 and tasks == sorted(tasks)
 
 
+def test_large_partitions_are_not_made_of_compressed_payloads(spark, data_dir, monkeypatch):
+    seen, summarise = [], PE.PS.summarise
+    monkeypatch.setattr(PE.PS, "summarise", lambda records: seen.append(records) or summarise(records))
+    PE.payload_drift(spark, f"{data_dir}/sf0.001")
+    assert seen[0].select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_record_absent_from_a_snapshot_of_terms_has_ended(spark):
     rows = [X.snapshot_row(1, "HQ", "Item", {"Id": "1", "Name": "Hay"}, at(1)), X.snapshot_row(2, "HQ", "Term", {"Id": "1", "Name": "Net"}, at(2))]
     got = D.dimension_history(X.snapshots(spark, rows)).collect()
