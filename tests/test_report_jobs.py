@@ -4,9 +4,11 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import report_analytics as A
 from ledgerloom.operators import report_silver as S
+from ledgerloom.operators import report_tree as T
 from ledgerloom.operators.periods import joined_ranges
 from ledgerloom.plans import reports, streams
 from tests import fixtures as X
@@ -134,3 +136,8 @@ def test_streamed_silver_equals_the_postings(spark, root, books):
 def test_written_silver_is_counted(spark, root, books):
     got = {(r["report"], r["fiscal_year"]): r["rows"] for r in reports.silver_row_counts(spark, root).collect()}
     assert got == dict(Counter((p, r["fiscal_year"]) for p in ("pl", "gl") for r in books.silver(p)))
+
+
+def test_files_of_one_row_group_are_walked_by_many_tasks(spark):
+    files = spark.range(0, 40, 1, 1).selectExpr("id AS file_id", "string(id) AS path", "timestamp_seconds(id) AS fetched_at", "'{}' AS payload")
+    assert T.current_files(files).select(F.spark_partition_id()).distinct().count() > 1
