@@ -13,7 +13,7 @@ from ..operators import report_silver as S
 from ..operators.periods import quarter_slices
 from ..sources import sinks
 from ..sources.folders import read_entity_folder, read_report_folder
-from ..sources.workspace import materialise, run_dir
+from ..sources.workspace import run_dir
 
 HEADER_TEXT = ["Id", "SyncToken", "TxnDate", "DocNumber", "CurrencyRef_value", "DepartmentRef_value",
                "DepartmentRef_name", "CustomerRef_value", "CustomerRef_name", "VendorRef_value", "VendorRef_name",
@@ -50,9 +50,11 @@ def report_folder_silver(spark: SparkSession, folder: str, companies: DataFrame,
 def entity_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten the headers of all records in a folder into one table per entity, each with every
     field found in any of its records, and return their common columns."""
-    out = run_dir(spark, "entity_headers")
-    docs = materialise(read_entity_folder(spark, folder).select(
-        "corp", "entity", F.try_parse_json("payload").alias("doc")).where("doc is not null"), "entity-records")
+    out, records = run_dir(spark, "entity_headers"), run_dir(spark, "entity-records")
+    docs = read_entity_folder(spark, folder).select(
+        "corp", "entity", F.try_parse_json("payload").alias("doc")).where("doc is not null")
+    docs.write.partitionBy("entity").parquet(records)  # so that a table reads its own entity's records only
+    docs = spark.read.schema(docs.schema).parquet(records)
     tables = []
     for entity, fields in sorted(H.header_fields(docs).items()):
         path = f"{out}/{entity}"

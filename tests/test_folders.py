@@ -53,6 +53,15 @@ def test_headers_keep_every_field(spark, tmp_path):
     assert [(r["Line_count"], r["LinkedTxn_count"]) for r in (first, second, third)] == [(2, 0), (0, 0), (0, 1)]
 
 
+def test_a_header_table_reads_only_its_own_records(spark, tmp_path, monkeypatch):
+    _land(tmp_path, [("HQ", "Bill", {"Id": "1"}), ("HQ", "Deposit", {"Id": "2"})])
+    read, flat = [], H.flat_headers
+    monkeypatch.setattr(H, "flat_headers", lambda docs, fields: read.append(docs) or flat(docs, fields))
+    folders.entity_headers(spark, str(tmp_path))
+    assert [len({r[0] for r in docs.select("_metadata.file_path").collect()}) for docs in read] == [1, 1]
+    assert all("entity" in f.inputFiles()[0].split("/")[-2] for f in read)
+
+
 def test_every_nested_field_is_found(spark, tmp_path):
     docs = spark.createDataFrame([
         ("HQ", "Bill", '{"A": 1, "B": {"C": [1, 2], "D": {"E": "x"}}}'), ("HQ", "Bill", '{"A": null, "Late": ""}')],
