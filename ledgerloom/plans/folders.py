@@ -29,10 +29,15 @@ def report_folder_silver(spark: SparkSession, folder: str, companies: DataFrame,
     reason in a table beside the Silver tables, which are written by company and fiscal year."""
     out = run_dir(spark, "folder_silver")
     wanted = quarter_slices(companies, first, last).select("corp", "period_start").distinct()
-    landed = read_report_folder(spark, folder)
+    reports = ("pl", "gl")
+    landed = read_report_folder(spark, folder).where(F.col("report").isin(*reports))
+    # One walk for both reports, as every walk reads the content of all files in the folder. The files
+    # are dealt over the tasks first: Spark reads the longest ones together.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    nodes = S.walk_files(landed.join(wanted, ["corp", "period_start"], "left_semi").repartition(tasks, "file_id"))
     tables = []
-    for report in ("pl", "gl"):
-        run = S.run_report(landed.where(F.col("report") == report).join(wanted, ["corp", "period_start"], "left_semi"))
+    for report in reports:
+        run = S.run_nodes(nodes.where(F.col("report") == report))
         run.rejected.write.parquet(f"{out}/rejected/{report}")
         if not run.columns[len(S.CONTEXT_COLUMNS):]:  # no usable file of this report
             continue

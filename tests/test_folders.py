@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import headers as H
+from ledgerloom.operators import report_silver as S
 from ledgerloom.plans import folders
 from tests.nested import Books
 
@@ -32,6 +33,17 @@ def test_files_in_folders_give_the_postings(spark, books, tmp_path):
         (p, *(r[c] for c in columns)) for p in ("pl", "gl") for r in books.silver(p) if r["corp"] != "AB3")
 
 
+def test_landed_reports_are_walked_once(spark, books, tmp_path, monkeypatch):
+    for row in books.files:
+        file = tmp_path / row[5]
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(row[7])
+    walks, walk = [], S.walk_files
+    monkeypatch.setattr(S, "walk_files", lambda files: walks.append(files) or walk(files))
+    got = folders.report_folder_silver(spark, str(tmp_path), spark.createDataFrame([("HQ",)], "corp string"))
+    assert {r[0] for r in got.select("report").distinct().collect()} == {"pl", "gl"} and len(walks) == 1
+
+
 def _land(tmp_path, records):
     for corp, entity, record in records:
         file = tmp_path / corp / entity / "1.json"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import allocation as AL
 from ledgerloom.operators import entities as E
+from ledgerloom.operators import report_silver as S
 from ledgerloom.operators import report_tree as T
 from ledgerloom.plans import entities as PE
 from ledgerloom.sources.tables import read_table
@@ -41,6 +42,22 @@ def test_report_walk_has_no_shuffle_or_python(spark, data_dir):
     assert not any(n in p for n in PYTHON_NODES)
 
 
+def test_report_jobs_generate_methods_that_the_jvm_compiles(spark, data_dir):
+    """The JVM only interprets methods of more than 8,000 bytes, which is many times slower."""
+    files = T.current_files(read_table(spark, f"{data_dir}/sf0.001", "report_files").where("report = 'gl'"))
+    jobs = [T.walk(T.parse_reports(files)), S.run_report(files).leaves]
+    adaptive, buf = spark.conf.get("spark.sql.adaptive.enabled"), io.StringIO()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan shows no code before it runs
+    try:
+        with contextlib.redirect_stdout(buf):
+            for df in jobs:
+                df.select("*").explain(mode="codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", buf.getvalue())]
+    assert sizes and max(sizes) < 8000
+
+
 def test_line_explode_has_no_shuffle_or_python(spark, data_dir):
     raw = read_table(spark, f"{data_dir}/sf0.001", "entity_raw")
     p = plan(E.record_lines(E.parse_records(raw), ("Invoice", "Bill")))
